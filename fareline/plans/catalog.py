@@ -13,8 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fareline import schema as S
 from fareline.operators import analytics as A
+from fareline.operators import cleaning as Cl
+from fareline.operators import integrity as I
 from fareline.plans.star import build_star, dimensions, ingest_keyed
 from fareline.sources import dimensions as D
+from fareline.session import scratch_dir
 from fareline.sources import trips as R
 
 
@@ -129,3 +132,67 @@ def duration_by_weekday(spark: SparkSession, root: str) -> DataFrame:
 
 def flag_rush_hour(spark: SparkSession, root: str) -> DataFrame:
     return A.flag_rush_hour(build_star(spark, root).trip_time)
+
+
+# --- cleaning and integrity ----------------------------------------------------
+
+
+def drop_null_locations(spark: SparkSession, root: str) -> DataFrame:
+    """Zones that have both a borough and a zone name."""
+    return Cl.drop_null_locations(dimensions(spark, root)["location"])
+
+
+def drop_duplicate_zones(spark: SparkSession, root: str) -> DataFrame:
+    """Zones whose (borough, zone) pair is not repeated under another id."""
+    return Cl.drop_duplicate_zones(dimensions(spark, root)["location"])
+
+
+def drop_inverted_times(spark: SparkSession, root: str) -> DataFrame:
+    """trip_time rows whose dropoff does not precede pickup."""
+    return Cl.drop_inverted_times(build_star(spark, root).trip_time)
+
+
+def drop_invalid_trips(spark: SparkSession, root: str) -> DataFrame:
+    """Trips with at least one passenger and non-negative distance and fare."""
+    return Cl.drop_invalid_trips(build_star(spark, root).trip)
+
+
+def drop_outliers(spark: SparkSession, root: str) -> DataFrame:
+    """Trips with a positive fare and a distance of at most 100 miles."""
+    return Cl.drop_outliers(build_star(spark, root).trip)
+
+
+def clean_with_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Rows each cleaning rule removes, written table by table to a scratch folder."""
+    _, audit = Cl.clean_with_audit(build_star(spark, root), scratch_dir(spark, "cleaned"))
+    return audit
+
+
+def check_primary_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Primary-key violations of the five keyed star tables."""
+    return I.check_primary_keys(I.star_tables(build_star(spark, root)))
+
+
+def check_foreign_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Unresolved references of the uncleaned trip and trip_time tables."""
+    return I.check_foreign_keys(I.star_tables(build_star(spark, root)))
+
+
+def cleaned_star(spark: SparkSession, root: str):
+    """The star after the four cleaning rules and the location cascade."""
+    return Cl.cascade_deletes(Cl.clean_star(build_star(spark, root)))
+
+
+def cascade_deletes(spark: SparkSession, root: str) -> DataFrame:
+    """Cleaned trips whose location references all resolve."""
+    return cleaned_star(spark, root).trip
+
+
+def cleaned_monthly_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly trend after cleaning and cascading deletions."""
+    return A.monthly_trend(cleaned_star(spark, root))
+
+
+def cleaned_top_routes(spark: SparkSession, root: str) -> DataFrame:
+    """Top routes after cleaning and cascading deletions."""
+    return A.top_routes(cleaned_star(spark, root))

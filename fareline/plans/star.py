@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareline import schema as S
+from fareline.functions.columns import all_of
 from fareline.functions.joins import broadcast_checked
 from fareline.operators.ingest import build_trip_time, keyed_trips, timed_trips, trip_table
 from fareline.sources.dimensions import code_tables, load_locations, read_zone_lookup
@@ -17,28 +16,58 @@ from fareline.sources.trips import complete_rows, table_path
 DIMENSION_BROADCAST_ROWS = 100_000
 
 
-@dataclass
 class Star:
     """Trip facts and their dimensions.
 
-    ``keyed`` is set when ``trip`` and ``trip_time`` were projected from one
-    frame of freshly ingested rows; queries then read both facts from it
-    without joining them on the trip id.
+    When the facts come from freshly ingested rows, ``keyed`` holds that one
+    frame (trip columns next to raw timestamps) and each fact is a projection
+    of it, filtered by an optional keep-condition.  Cleaning rules then become
+    conditions on one scan, and queries read both facts without joining them
+    on the trip id.  Otherwise ``trip`` and ``trip_time`` are separate frames
+    (for example stored tables) and are joined on the id when needed.
     """
 
-    trip: DataFrame
-    trip_time: DataFrame
-    location: DataFrame
-    ratecode: DataFrame
-    payment: DataFrame
-    vendor: DataFrame
-    keyed: DataFrame | None = None
-    _sizes: dict = field(default_factory=dict, repr=False)
+    def __init__(self, location: DataFrame, ratecode: DataFrame, payment: DataFrame, vendor: DataFrame,
+                 trip: DataFrame | None = None, trip_time: DataFrame | None = None,
+                 keyed: DataFrame | None = None, trip_ok: Column | None = None, time_ok: Column | None = None,
+                 sizes: dict | None = None):
+        if keyed is None and (trip is None or trip_time is None):
+            raise ValueError("a star needs either the keyed frame or both fact tables")
+        self.location = location
+        self.ratecode = ratecode
+        self.payment = payment
+        self.vendor = vendor
+        self.keyed = keyed
+        self.trip_ok = trip_ok
+        self.time_ok = time_ok
+        self._trip = trip
+        self._trip_time = trip_time
+        self._sizes = dict(sizes or {})
+
+    @property
+    def aligned(self) -> bool:
+        return self.keyed is not None
+
+    def _keyed_where(self, *conditions) -> DataFrame:
+        conds = [c for c in conditions if c is not None]
+        return self.keyed.filter(all_of(conds)) if conds else self.keyed
+
+    @property
+    def trip(self) -> DataFrame:
+        if self.aligned:
+            return trip_table(self._keyed_where(self.trip_ok))
+        return self._trip
+
+    @property
+    def trip_time(self) -> DataFrame:
+        if self.aligned:
+            return build_trip_time(self._keyed_where(self.time_ok))
+        return self._trip_time
 
     def timed(self) -> DataFrame:
         """Trips inner-joined with their trip_time rows on the trip id."""
-        if self.keyed is not None:
-            return timed_trips(self.keyed)
+        if self.aligned:
+            return timed_trips(self._keyed_where(self.trip_ok, self.time_ok))
         return self.trip.join(self.trip_time, F.col("id") == F.col("tripid"))
 
     def dimension(self, name: str) -> DataFrame:
@@ -49,9 +78,14 @@ class Star:
         return broadcast_checked(df, DIMENSION_BROADCAST_ROWS, rows=self._sizes[name])
 
     def replace(self, **changes) -> "Star":
-        values = {k: getattr(self, k) for k in ("trip", "trip_time", "location", "ratecode", "payment", "vendor", "keyed")}
+        values = dict(
+            location=self.location, ratecode=self.ratecode, payment=self.payment, vendor=self.vendor,
+            keyed=self.keyed, trip_ok=self.trip_ok, time_ok=self.time_ok,
+            trip=self._trip, trip_time=self._trip_time,
+        )
+        sizes = {} if "location" in changes else dict(self._sizes)
         values.update(changes)
-        return Star(**values)
+        return Star(sizes=sizes, **values)
 
 
 def ingest_keyed(spark: SparkSession, root: str) -> DataFrame:
@@ -70,7 +104,7 @@ def dimensions(spark: SparkSession, root: str) -> dict[str, DataFrame]:
 def build_star(spark: SparkSession, root: str) -> Star:
     """Build the star schema from the delivered trip files and code tables under ``root``."""
     keyed = ingest_keyed(spark, root)
-    return Star(trip=trip_table(keyed), trip_time=build_trip_time(keyed), keyed=keyed, **dimensions(spark, root))
+    return Star(keyed=keyed, **dimensions(spark, root))
 
 
 STAR_TABLES = ["trip", "trip_time", "location", "ratecode", "payment", "vendor"]

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fareline import schema as S
-from fareline.functions.columns import any_of, is_missing
+from fareline.functions.columns import all_of, any_of, is_missing
 
 
 def table_path(root: str, name: str) -> str:
@@ -78,6 +78,20 @@ def incomplete(df: DataFrame) -> Column:
     return any_of(is_missing(f.name, f.dataType) for f in df.schema.fields)
 
 
+def complete(df: DataFrame) -> Column:
+    """True for a row with a value in every column of its own format.
+
+    Written as a conjunction of ``IS NOT NULL`` tests so that the optimizer
+    can push each of them into the Parquet scan.
+    """
+    conds = []
+    for f in df.schema.fields:
+        conds.append(F.col(f.name).isNotNull())
+        if isinstance(f.dataType, (T.DoubleType, T.FloatType)):
+            conds.append(~F.isnan(F.col(f.name)))
+    return all_of(conds)
+
+
 def read_trip_files(spark: SparkSession, current_path: str, legacy_path: str) -> DataFrame:
     """Both delivery formats as one raw table in the current format's schema.
 
@@ -96,8 +110,8 @@ def complete_rows(spark: SparkSession, current_path: str, legacy_path: str) -> D
     """
     current = read_current_format(spark, current_path)
     legacy = read_legacy_format(spark, legacy_path)
-    current = conform(current.filter(~incomplete(current)), S.RAW_TRIP_SCHEMA)
-    legacy = conform_legacy(legacy.filter(~incomplete(legacy)))
+    current = conform(current.filter(complete(current)), S.RAW_TRIP_SCHEMA)
+    legacy = conform_legacy(legacy.filter(complete(legacy)))
     return current.unionByName(legacy)
 
 
