@@ -48,6 +48,9 @@ def exclusive_running_sum(df: DataFrame, order_col: str, value_col: str, out_col
     checkpoint_dir(spark)
     if ranges is None:
         ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # Materialize the (small) input once, so the range sampling below reads it
+    # instead of recomputing it from its sources.
+    df = df.checkpoint(eager=True)
     ranged = (
         df.repartitionByRange(max(1, ranges), order_col)
         .withColumn("_range", F.spark_partition_id())

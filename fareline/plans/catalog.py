@@ -13,6 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fareline import schema as S
 from fareline.operators import analytics as A
+from fareline.operators import baskets as B
+from fareline.operators import itemsets as M
+from fareline.operators import rules as Ru
 from fareline.operators import cleaning as Cl
 from fareline.operators import integrity as I
 from fareline.plans.star import build_star, dimensions, ingest_keyed
@@ -196,3 +199,96 @@ def cleaned_monthly_trend(spark: SparkSession, root: str) -> DataFrame:
 def cleaned_top_routes(spark: SparkSession, root: str) -> DataFrame:
     """Top routes after cleaning and cascading deletions."""
     return A.top_routes(cleaned_star(spark, root))
+
+
+# --- basket mining ---------------------------------------------------------------
+
+
+def bin_trips(spark: SparkSession, root: str) -> DataFrame:
+    """Binned measures and kept codes of every ingested trip."""
+    return B.bin_trips(build_star(spark, root).trip)
+
+
+def trip_baskets(spark: SparkSession, root: str) -> DataFrame:
+    """One basket of column:value items per trip."""
+    return B.trip_baskets(build_star(spark, root).trip)
+
+
+def basket_items(spark: SparkSession, root: str) -> DataFrame:
+    """One row per trip and item."""
+    return B.basket_items(trip_baskets(spark, root))
+
+
+def frequent_items(spark: SparkSession, root: str, min_count: int = S.DEFAULT_MIN_COUNT) -> DataFrame:
+    """Items in at least ``min_count`` baskets."""
+    return M.frequent_items(trip_baskets(spark, root), min_count)
+
+
+def _level(spark: SparkSession, root: str, k: int, min_count: int) -> DataFrame:
+    itemsets = M.frequent_itemsets(trip_baskets(spark, root), min_count, max_size=k)
+    return itemsets.filter(itemsets.k == k).select("items", "freq")
+
+
+def candidate_itemsets(spark: SparkSession, root: str, k: int = 2, min_count: int = S.DEFAULT_MIN_COUNT) -> DataFrame:
+    """Size-k candidates joined from the frequent (k-1)-itemsets."""
+    return M.candidate_itemsets(_level(spark, root, k - 1, min_count), k).distinct()
+
+
+def count_itemsets(spark: SparkSession, root: str, k: int = 2, min_count: int = S.DEFAULT_MIN_COUNT) -> DataFrame:
+    """Size-k candidates contained in at least ``min_count`` baskets, with their counts."""
+    baskets = trip_baskets(spark, root)
+    cands = M.candidate_itemsets(_level(spark, root, k - 1, min_count), k)
+    patterns = M.basket_patterns(baskets)
+    max_items = len(S.BASKET_COLUMNS)
+    return M.count_itemsets(patterns, cands, k, min_count, max_items)
+
+
+def frequent_itemsets(spark: SparkSession, root: str, min_count: int = S.DEFAULT_MIN_COUNT) -> DataFrame:
+    """Every itemset in at least ``min_count`` trip baskets, levels stored in a scratch folder."""
+    return M.frequent_itemsets(trip_baskets(spark, root), min_count, out_root=scratch_dir(spark, "itemsets"))
+
+
+def itemset_levels(spark: SparkSession, root: str) -> DataFrame:
+    """Number of frequent itemsets of each size."""
+    return M.itemset_levels(M.frequent_itemsets(trip_baskets(spark, root), S.DEFAULT_MIN_COUNT))
+
+
+def _mined(spark: SparkSession, root: str, min_count: int = S.DEFAULT_MIN_COUNT):
+    baskets = trip_baskets(spark, root)
+    n = baskets.count()
+    return M.frequent_itemsets(baskets, min_count), n
+
+
+def itemset_support(spark: SparkSession, root: str) -> DataFrame:
+    """Frequent itemsets with their support as a fraction of baskets."""
+    itemsets, n = _mined(spark, root)
+    return M.itemset_support(itemsets, n)
+
+
+def rule_splits(spark: SparkSession, root: str) -> DataFrame:
+    """Every antecedent/consequent split of the frequent itemsets."""
+    itemsets, _ = _mined(spark, root)
+    return Ru.rule_splits(itemsets)
+
+
+def score_rules(spark: SparkSession, root: str) -> DataFrame:
+    """Every split with its support and confidence."""
+    itemsets, n = _mined(spark, root)
+    return Ru.score_rules(Ru.rule_splits(itemsets), itemsets, n)
+
+
+def association_rules(spark: SparkSession, root: str) -> DataFrame:
+    """Rules of sizes 2 to 4 meeting the per-size thresholds."""
+    itemsets, n = _mined(spark, root)
+    scored = Ru.score_rules(Ru.rule_splits(itemsets), itemsets, n, keep_counts=True)
+    return Ru.association_rules(scored, n)
+
+
+def format_rules(spark: SparkSession, root: str) -> DataFrame:
+    """Association rules as text lines, one output per rule size."""
+    return Ru.format_rules(association_rules(spark, root))
+
+
+def approx_frequent_itemsets(spark: SparkSession, root: str, min_support: float = 0.03) -> DataFrame:
+    """Frequent itemsets with estimated support at a relative threshold."""
+    return M.approx_frequent_itemsets(trip_baskets(spark, root), min_support)
