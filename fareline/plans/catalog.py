@@ -17,6 +17,7 @@ from fareline.operators import baskets as B
 from fareline.operators import itemsets as M
 from fareline.operators import rules as Ru
 from fareline.operators import cleaning as Cl
+from fareline.operators import dependencies as Fd
 from fareline.operators import integrity as I
 from fareline.plans.star import build_star, dimensions, ingest_keyed
 from fareline.sources import dimensions as D
@@ -292,3 +293,72 @@ def format_rules(spark: SparkSession, root: str) -> DataFrame:
 def approx_frequent_itemsets(spark: SparkSession, root: str, min_support: float = 0.03) -> DataFrame:
     """Frequent itemsets with estimated support at a relative threshold."""
     return M.approx_frequent_itemsets(trip_baskets(spark, root), min_support)
+
+
+# --- functional dependencies -----------------------------------------------------
+
+
+def _stored_trip(spark: SparkSession, root: str) -> DataFrame:
+    """The trip table, materialized once for the many counting jobs that read it."""
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return build_star(spark, root).trip.repartition(parts).checkpoint(eager=True)
+
+
+def partition_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Equivalence classes of the trip table for every column and column pair."""
+    return Fd.partition_counts(_stored_trip(spark, root))
+
+
+#: Does the breakdown of charges determine the billed total?
+CHARGE_COLUMNS = [
+    "fareamount",
+    "extra",
+    "mtatax",
+    "improvementsurcharge",
+    "tipamount",
+    "tollsamount",
+    "congestionsurcharge",
+    "airportfee",
+]
+
+
+def check_dependency(spark: SparkSession, root: str, table: str = "trip", lhs=None, rhs: str = "totalamount") -> DataFrame:
+    """Whether ``lhs`` determines ``rhs`` in a star table; by default, whether the charges fix the total."""
+    star = build_star(spark, root)
+    lhs = CHARGE_COLUMNS if lhs is None else lhs
+    return Fd.check_dependency(getattr(star, table), lhs, rhs)
+
+
+def classify_dependencies(spark: SparkSession, root: str) -> DataFrame:
+    """Status of every one- and two-column dependency candidate of the trip table."""
+    return Fd.classify_dependencies(_stored_trip(spark, root), "id", S.FD_EXCLUDED_RHS)
+
+
+def discover_dependencies(spark: SparkSession, root: str) -> DataFrame:
+    """Minimal dependencies with one or two left columns that hold on the whole trip table."""
+    return Fd.discover_dependencies(_stored_trip(spark, root), "id", S.FD_EXCLUDED_RHS)
+
+
+def dependency_slice(spark: SparkSession, root: str, limit: int = 1000, offset: int = 0) -> DataFrame:
+    """Minimal dependencies on a key-ordered slice of the trip table."""
+    sliced = Fd.key_ordered_slice(build_star(spark, root).trip, "id", limit, offset).checkpoint(eager=True)
+    return Fd.discover_dependencies(sliced, "id", S.FD_EXCLUDED_RHS)
+
+
+def sampled_dependencies(spark: SparkSession, root: str, n: int = 1000) -> DataFrame:
+    """Dependency screen on a uniform sample of ``n`` trips: every true dependency appears."""
+    sample = Fd.uniform_sample(build_star(spark, root).trip, n).checkpoint(eager=True)
+    return Fd.holding_dependencies(sample, S.FD_EXCLUDED_RHS)
+
+
+def dependency_report(spark: SparkSession, root: str) -> DataFrame:
+    """Dependency lines for the five keyed star tables; valid and pruned lists written as text."""
+    star = build_star(spark, root)
+    tables = {
+        "trip": (_stored_trip(spark, root), "id"),
+        "location": (star.location, "id"),
+        "ratecode": (star.ratecode, "id"),
+        "payment": (star.payment, "id"),
+        "vendor": (star.vendor, "id"),
+    }
+    return Fd.dependency_report(tables, S.FD_EXCLUDED_RHS, scratch_dir(spark, "dependency-report"))
