@@ -10,6 +10,7 @@ runs many questions over the same data stores the star once
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fareline import schema as S
 from fareline.operators import analytics as A
@@ -18,6 +19,7 @@ from fareline.operators import itemsets as M
 from fareline.operators import rules as Ru
 from fareline.operators import cleaning as Cl
 from fareline.operators import dependencies as Fd
+from fareline.operators import documents as Doc
 from fareline.operators import integrity as I
 from fareline.plans.star import build_star, dimensions, ingest_keyed
 from fareline.sources import dimensions as D
@@ -362,3 +364,33 @@ def dependency_report(spark: SparkSession, root: str) -> DataFrame:
         "vendor": (star.vendor, "id"),
     }
     return Fd.dependency_report(tables, S.FD_EXCLUDED_RHS, scratch_dir(spark, "dependency-report"))
+
+
+# --- trip documents ----------------------------------------------------------------
+
+
+def trip_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Nested trip documents, stored as JSON lines and read back with the declared schema."""
+    path = scratch_dir(spark, "trip-documents")
+    Doc.write_documents(Doc.trip_documents(build_star(spark, root)), path)
+    return Doc.read_documents(spark, path)
+
+
+def document_zone_activity(spark: SparkSession, root: str) -> DataFrame:
+    """Pickups and dropoffs per zone, counted from the nested documents."""
+    return Doc.document_zone_activity(trip_documents(spark, root))
+
+
+def find_documents(spark: SparkSession, root: str, zones=None, start: str = "2023-01-01 00:00:00",
+                   end: str = "2023-07-01 00:00:00") -> DataFrame:
+    """Documents picked up in the given zones within [start, end).
+
+    By default the zones are those the zone list classes as airports.
+    """
+    if zones is None:
+        zones = (
+            spark.read.parquet(R.table_path(root, "zone_lookup"))
+            .filter(F.col("service_zone") == "Airports")
+            .select("Zone")
+        )
+    return Doc.find_documents(trip_documents(spark, root), zones, start, end)
