@@ -214,3 +214,29 @@ def flag_rush_hour(trip_time: DataFrame, weekdays=(0, 1, 2, 3, 4), hours=(7, 8,
     """Each trip_time row's id with a flag for a pickup in weekday rush hours."""
     flag = F.col("dayofweek").isin(*weekdays) & F.hour("pickup_ts").isin(*hours)
     return trip_time.select("tripid", F.coalesce(flag, F.lit(False)).alias("isrushhour"))
+
+
+def approx_top_routes(star, k: int = 10) -> DataFrame:
+    """The ``k`` highest-revenue routes, estimated cheaply for very large trip sets.
+
+    Revenue is summed per (pickup id, dropoff id) in double precision, which
+    keeps the map-side partial sums in fixed-width registers (no decimal
+    overflow checks) and needs only one row per id pair and task in the
+    shuffle; names are attached afterwards from the broadcast zone list and
+    merged.  The state is bounded by the number of zone pairs, so no sampling
+    is needed, and the estimates differ from the exact sums only by
+    floating-point rounding.
+    """
+    by_ids = star.trip.groupBy("pickuplocation", "dropofflocation").agg(
+        F.sum(F.col("totalamount").cast("double")).alias("_revenue")
+    )
+    loc = star.dimension("location")
+    origin = loc.select(F.col("id").alias("_oid"), F.col("zone").alias("originzone"))
+    dest = loc.select(F.col("id").alias("_did"), F.col("zone").alias("destzone"))
+    routes = (
+        by_ids.join(origin, F.col("pickuplocation") == F.col("_oid"))
+        .join(dest, F.col("dropofflocation") == F.col("_did"))
+        .groupBy("originzone", "destzone")
+        .agg(F.round(F.sum("_revenue"), 2).cast("decimal(22,2)").alias("totalrevenue"))
+    )
+    return top_k_routes(routes, k)

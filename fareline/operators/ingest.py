@@ -113,3 +113,16 @@ def timed_trips(keyed: DataFrame) -> DataFrame:
     tripid`` without paying for the join: both facts come from the same rows.
     """
     return keyed.select(*S.TRIP_COLUMN_NAMES, *_time_columns("id"))
+
+
+#: Columns of a delivered trip row as the incremental table stores it.
+DELIVERY_ROW_COLUMNS = [*S.DELIVERY_KEY, *[n for n in S.TRIP_COLUMN_NAMES if n != "id"], "pickup_ts", "dropoff_ts"]
+
+
+def delivery_rows(kept: DataFrame) -> DataFrame:
+    """Kept raw rows as (delivery key, trip columns without id, raw timestamps); no de-duplication."""
+    return kept.select(
+        *S.DELIVERY_KEY,
+        *trip_values(),
+        *[F.col(raw).alias(name) for name, raw in TIMESTAMP_COLUMNS],
+    )

@@ -20,10 +20,14 @@ from fareline.operators import rules as Ru
 from fareline.operators import cleaning as Cl
 from fareline.operators import dependencies as Fd
 from fareline.operators import documents as Doc
+from fareline.operators import ingest as ingest_ops
 from fareline.operators import integrity as I
+from fareline.plans import jobs as Jobs
 from fareline.plans.star import build_star, dimensions, ingest_keyed
 from fareline.sources import dimensions as D
 from fareline.session import scratch_dir
+from fareline.sources import csv_io as Csv
+from fareline.sources import tables as Tb
 from fareline.sources import trips as R
 
 
@@ -394,3 +398,71 @@ def find_documents(spark: SparkSession, root: str, zones=None, start: str = "202
             .select("Zone")
         )
     return Doc.find_documents(trip_documents(spark, root), zones, start, end)
+
+
+# --- storage: CSV export and load, clustered layout, keyed merge ----------------
+
+
+def export_star_csv(spark: SparkSession, root: str) -> DataFrame:
+    """Export the star as headed CSV folders (trip in whole-number form); returns the trip rows read back."""
+    star = build_star(spark, root)
+    out = scratch_dir(spark, "star-csv")
+    paths = Csv.export_star_csv(
+        {"trip": star.trip, "trip_time": star.trip_time, "location": star.location, "ratecode": star.ratecode,
+         "payment": star.payment, "vendor": star.vendor},
+        out,
+    )
+    return spark.read.schema(S.TRIP_SCHEMA).option("header", True).csv(paths["trip"])
+
+
+def load_typed_csv(spark: SparkSession, root: str) -> DataFrame:
+    """Export the trip table as CSV, then load it back by position into the declared schema, fail-fast."""
+    star = build_star(spark, root)
+    out = scratch_dir(spark, "star-csv")
+    paths = Csv.export_star_csv({"trip": star.trip}, out)
+    return Csv.load_typed_csv(spark, paths["trip"], S.TRIP_SCHEMA, f"{out}/trip_loaded")
+
+
+def write_clustered_trips(spark: SparkSession, root: str) -> DataFrame:
+    """Store both facts bucketed by trip id (trip_time also partitioned by month); returns stored trips."""
+    star = build_star(spark, root)
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    Tb.write_clustered_trips(star.trip, star.trip_time, scratch_dir(spark, "clustered"), buckets)
+    return spark.table("trip_clustered")
+
+
+def upsert_delivery_file(spark: SparkSession, root: str) -> DataFrame:
+    """Store all delivered rows but one file's, then merge every delivered row in by key, twice."""
+    kept = R.complete_rows(spark, *_paths(root))
+    rows = ingest_ops.delivery_rows(kept)
+    first_file = kept.agg(F.min("file_name")).first()[0]
+    table = scratch_dir(spark, "trips-by-file")
+    staging = scratch_dir(spark, "merge-staging")
+    Tb.merge_by_key(spark, rows.filter(F.col("file_name") != F.lit(first_file)), table, S.DELIVERY_KEY, "file_name",
+                    staging)
+    for _ in range(2):
+        Tb.merge_by_key(spark, rows, table, S.DELIVERY_KEY, "file_name", staging)
+    return spark.read.parquet(table).select(*ingest_ops.DELIVERY_ROW_COLUMNS)
+
+
+# --- whole jobs ---------------------------------------------------------------------
+
+
+def approx_top_routes(spark: SparkSession, root: str) -> DataFrame:
+    """Ten highest-revenue routes, estimated in double precision per zone-id pair."""
+    return A.approx_top_routes(build_star(spark, root))
+
+
+def star_analytics_suite(spark: SparkSession, root: str) -> DataFrame:
+    """Build, clean and store the star schema, then answer and store the ten questions."""
+    return Jobs.star_analytics_suite(spark, root, scratch_dir(spark, "suite"))
+
+
+def trip_rule_mining(spark: SparkSession, root: str) -> DataFrame:
+    """The whole rule-mining job, from delivered trips to rule text per size."""
+    return Jobs.trip_rule_mining(spark, root, scratch_dir(spark, "rule-mining"))
+
+
+def zone_payment_patterns(spark: SparkSession, root: str) -> DataFrame:
+    """Rules among named zones, payment type, distance and time-of-day factors."""
+    return Jobs.zone_payment_patterns(build_star(spark, root))
