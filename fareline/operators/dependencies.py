@@ -42,18 +42,27 @@ def _ordered(columns: Sequence[str], subset: Iterable[str]) -> tuple[str, ...]:
     return tuple(c for c in columns if c in wanted)
 
 
-def class_counts(df: DataFrame, column_sets: Iterable[Sequence[str]], batch: int = DEFAULT_BATCH) -> dict:
+def class_counts(df: DataFrame, column_sets: Iterable[Sequence[str]], batch: int = DEFAULT_BATCH,
+                 unique: dict | None = None) -> dict:
     """Number of distinct value combinations (NULL a value) per column set.
 
-    Returns ``{tuple of columns in table order: count}``.
+    ``unique`` maps columns known to hold a different value on every row to
+    the row count: every set containing one of them has that many classes and
+    is not counted again.  Returns ``{tuple of columns in table order: count}``.
     """
     columns = df.columns
+    unique = unique or {}
     sets = []
+    out: dict = {}
     for s in column_sets:
         key = _ordered(columns, s)
-        if key and key not in sets:
+        if not key or key in sets or key in out:
+            continue
+        known = [unique[c] for c in key if c in unique]
+        if known:
+            out[key] = known[0]
+        else:
             sets.append(key)
-    out: dict = {}
     for start in range(0, len(sets), batch):
         chunk = sets[start : start + batch]
         used = [c for c in columns if any(c in s for s in chunk)]
@@ -81,7 +90,10 @@ def partition_counts(df: DataFrame, max_size: int = 2, batch: int = DEFAULT_BATC
     """(columns, n_classes) for every set of 1..``max_size`` columns, names in table order."""
     cols = df.columns
     sets = [c for k in range(1, max_size + 1) for c in combinations(cols, k)]
-    counts = class_counts(df, sets, batch)
+    total = df.count()
+    counts = class_counts(df, [(c,) for c in cols], batch)
+    unique = {c: total for c in cols if counts[(c,)] == total}
+    counts.update(class_counts(df, sets, batch, unique))
     rows = [(list(s), counts[s]) for s in sets]
     return df.sparkSession.createDataFrame(rows, "columns array<string>, n_classes bigint")
 
@@ -95,6 +107,21 @@ def check_dependency(df: DataFrame, lhs: Sequence[str], rhs: str) -> DataFrame:
     )
 
 
+def _single_and_pair_counts(df: DataFrame, batch: int):
+    """Class counts of every column and column pair, the row count, and the unique columns.
+
+    Single columns are counted first; a column with as many classes as rows
+    (a key) makes every pair containing it a key too, so those pairs are not
+    counted.
+    """
+    columns = df.columns
+    total = df.count()
+    counts = class_counts(df, [(c,) for c in columns], batch)
+    unique = {c: total for c in columns if counts[(c,)] == total}
+    counts.update(class_counts(df, list(combinations(columns, 2)), batch, unique))
+    return counts, total, unique
+
+
 def _candidates(columns, exclude_rhs, max_lhs):
     out = []
     for k in range(1, max_lhs + 1):
@@ -127,8 +154,7 @@ def classify_dependencies(df: DataFrame, key: str | None = None, exclude_rhs: Se
     if key is not None:
         key_col = next((c for c in columns if c.lower() == key.lower()), None)
     cands = _candidates(columns, set(exclude_rhs), 2)
-    counts = class_counts(df, [c for k in (1, 2) for c in combinations(columns, k)], batch)
-    total = df.count()
+    counts, total, unique = _single_and_pair_counts(df, batch)
 
     status = {}
     need_triples = []
@@ -168,7 +194,7 @@ def classify_dependencies(df: DataFrame, key: str | None = None, exclude_rhs: Se
             for l, r in need_triples:
                 if (l, r) not in survivors:
                     status[(l, r)] = "invalid"
-        triple_counts = class_counts(df, {_ordered(columns, l + (r,)) for l, r in survivors}, batch)
+        triple_counts = class_counts(df, {_ordered(columns, l + (r,)) for l, r in survivors}, batch, unique)
         triple_counts.update(counts)
         for l, r in survivors:
             status[(l, r)] = "valid" if _holds(triple_counts, l, r, columns) else "invalid"
@@ -188,8 +214,8 @@ def holding_dependencies(df: DataFrame, exclude_rhs: Sequence[str] = (), batch:
     """(lhs, rhs): every candidate with one or two left columns that holds, minimal or not."""
     columns = df.columns
     cands = _candidates(columns, set(exclude_rhs), 2)
-    sets = [c for k in (1, 2, 3) for c in combinations(columns, k)]
-    counts = class_counts(df, sets, batch)
+    counts, _, unique = _single_and_pair_counts(df, batch)
+    counts.update(class_counts(df, list(combinations(columns, 3)), batch, unique))
     rows = [(list(l), r) for l, r in cands if _holds(counts, l, r, columns)]
     return df.sparkSession.createDataFrame(rows, "lhs array<string>, rhs string")
 

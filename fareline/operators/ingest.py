@@ -18,6 +18,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from fareline import schema as S
 from fareline.functions.joins import broadcast_checked, exclusive_running_sum
@@ -35,6 +36,23 @@ def file_offsets(kept: DataFrame) -> DataFrame:
     return exclusive_running_sum(spans, "file_name", "span", "offset").select("file_name", "offset")
 
 
+def drop_copies(df: DataFrame, key: list[str]) -> DataFrame:
+    """One row per ``key`` where rows sharing a key are exact copies.
+
+    Equal to ``dropDuplicates(key)`` for such data, but planned as a hash
+    aggregate with map-side combining: variable-width columns join the
+    grouping key (they are equal within a key) and fixed-width columns take
+    ``first``, whose buffer is fixed-width.  Columns a query does not use are
+    still pruned from the aggregate.
+    """
+    fixed = (T.BooleanType, T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType,
+             T.DateType, T.TimestampType, T.TimestampNTZType)
+    group = list(key) + [f.name for f in df.schema.fields if f.name not in key and not isinstance(f.dataType, fixed)]
+    rest = [f.name for f in df.schema.fields if f.name not in group]
+    out = df.groupBy(*group).agg(*[F.first(c).alias(c) for c in rest]) if rest else df.select(*group).distinct()
+    return out.select(*df.columns)
+
+
 def assign_trip_ids(kept: DataFrame) -> DataFrame:
     """Add a stable 64-bit ``id`` to kept, de-duplicated delivery rows.
 
@@ -44,7 +62,7 @@ def assign_trip_ids(kept: DataFrame) -> DataFrame:
     offsets = file_offsets(kept)
     # One row per delivery file: counted before it is broadcast.
     offsets = broadcast_checked(offsets)
-    deduped = kept.dropDuplicates(S.DELIVERY_KEY)
+    deduped = drop_copies(kept, S.DELIVERY_KEY)
     return deduped.join(offsets, "file_name").withColumn("id", (F.col("offset") + F.col("row_in_file")).cast("long")).drop(
         "offset"
     )

@@ -23,7 +23,7 @@ from fareline.operators import documents as Doc
 from fareline.operators import ingest as ingest_ops
 from fareline.operators import integrity as I
 from fareline.plans import jobs as Jobs
-from fareline.plans.star import build_star, dimensions, ingest_keyed
+from fareline.plans.star import build_star, dimensions, ingest_keyed, read_star, write_star
 from fareline.sources import dimensions as D
 from fareline.session import scratch_dir
 from fareline.sources import csv_io as Csv
@@ -31,6 +31,12 @@ from fareline.sources import tables as Tb
 from fareline.sources import trips as R
 
 
+def _stored(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as Parquet at ``path`` and read it back."""
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def _paths(root: str) -> tuple[str, str]:
     return R.table_path(root, S.CURRENT_FORMAT), R.table_path(root, S.LEGACY_FORMAT)
 
@@ -44,8 +50,8 @@ def read_trip_files(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quarantine_incomplete_rows(spark: SparkSession, root: str) -> DataFrame:
-    """Delivered rows lacking a value, with the names of their empty columns."""
-    return R.quarantine_incomplete_rows(spark, *_paths(root))
+    """Delivered rows lacking a value, with the names of their empty columns, stored apart from the trips."""
+    return _stored(R.quarantine_incomplete_rows(spark, *_paths(root)), scratch_dir(spark, "quarantine"))
 
 
 def schema_drift_report(spark: SparkSession, root: str) -> DataFrame:
@@ -65,8 +71,10 @@ def assign_trip_ids(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ingest_trips(spark: SparkSession, root: str) -> DataFrame:
-    """The trip fact table built from both delivery formats."""
-    return build_star(spark, root).trip
+    """The trip fact table built from both delivery formats; all six star tables are stored."""
+    out = scratch_dir(spark, "star")
+    write_star(build_star(spark, root), out)
+    return read_star(spark, out).trip
 
 
 def build_trip_time(spark: SparkSession, root: str) -> DataFrame:
@@ -194,8 +202,10 @@ def cleaned_star(spark: SparkSession, root: str):
 
 
 def cascade_deletes(spark: SparkSession, root: str) -> DataFrame:
-    """Cleaned trips whose location references all resolve."""
-    return cleaned_star(spark, root).trip
+    """Cleaned trips whose location references all resolve; the cascaded tables are stored."""
+    out = scratch_dir(spark, "cascaded")
+    write_star(cleaned_star(spark, root), out)
+    return read_star(spark, out).trip
 
 
 def cleaned_monthly_trend(spark: SparkSession, root: str) -> DataFrame:
@@ -212,8 +222,8 @@ def cleaned_top_routes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def bin_trips(spark: SparkSession, root: str) -> DataFrame:
-    """Binned measures and kept codes of every ingested trip."""
-    return B.bin_trips(build_star(spark, root).trip)
+    """Binned measures and kept codes of every ingested trip, stored as a table."""
+    return _stored(B.bin_trips(build_star(spark, root).trip), scratch_dir(spark, "binned"))
 
 
 def trip_baskets(spark: SparkSession, root: str) -> DataFrame:
@@ -222,8 +232,8 @@ def trip_baskets(spark: SparkSession, root: str) -> DataFrame:
 
 
 def basket_items(spark: SparkSession, root: str) -> DataFrame:
-    """One row per trip and item."""
-    return B.basket_items(trip_baskets(spark, root))
+    """One row per trip and item, stored as the items table."""
+    return _stored(B.basket_items(trip_baskets(spark, root)), scratch_dir(spark, "items"))
 
 
 def frequent_items(spark: SparkSession, root: str, min_count: int = S.DEFAULT_MIN_COUNT) -> DataFrame:
@@ -292,8 +302,10 @@ def association_rules(spark: SparkSession, root: str) -> DataFrame:
 
 
 def format_rules(spark: SparkSession, root: str) -> DataFrame:
-    """Association rules as text lines, one output per rule size."""
-    return Ru.format_rules(association_rules(spark, root))
+    """Association rules as text lines, written as one text output per rule size."""
+    out = scratch_dir(spark, "rules")
+    Ru.write_rule_text(Ru.format_rules(association_rules(spark, root)), out)
+    return spark.read.text(out).select(F.col("k").cast("int").alias("k"), F.col("value").alias("line"))
 
 
 def approx_frequent_itemsets(spark: SparkSession, root: str, min_support: float = 0.03) -> DataFrame:
