@@ -42,19 +42,18 @@ def exclusive_running_sum(df: DataFrame, order_col: str, value_col: str, out_col
     checkpoint so that the range split, which is sampled at run time, is fixed
     for every later use of the offsets.
     """
-    from fareline.session import checkpoint_dir
+    from fareline.session import checkpoint_dir, materialize
 
     spark = df.sparkSession
     checkpoint_dir(spark)
     if ranges is None:
         ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
     # Materialize the (small) input once, so the range sampling below reads it
-    # instead of recomputing it from its sources.
-    df = df.checkpoint(eager=True)
-    ranged = (
-        df.repartitionByRange(max(1, ranges), order_col)
-        .withColumn("_range", F.spark_partition_id())
-        .checkpoint(eager=True)
+    # instead of recomputing it from its sources; then fix the sampled split.
+    df = materialize(df, "prefix-input")
+    ranged = materialize(
+        df.repartitionByRange(max(1, ranges), order_col).withColumn("_range", F.spark_partition_id()),
+        "prefix-ranges",
     )
     range_totals = ranged.groupBy("_range").agg(F.sum(value_col).alias("_range_total"))
     # One row per range: the window below sees at most `ranges` rows.

@@ -7,10 +7,12 @@ sets.  Classes are counted with grouping sets: one job per batch of column
 sets, each row expanded once per set of the batch, distinct values combined
 map-side before the shuffle.  Only column names and counts reach the driver.
 
-Candidates for a two-column left side that survive pruning need the class
-count of a three-column set.  These are first screened on a sample (a
-violation in a sample is a violation in the table), and only the survivors
-are counted on all rows.
+Candidates for a two-column left side that survive pruning are checked in
+bulk: for fixed-width right sides, one grouping-sets job per batch of left
+sides compares each right side's minimum and maximum within every group;
+other right sides are screened on a sample (a violation in a sample is a
+violation in the table) and the survivors' three-column class counts are
+taken on all rows.
 """
 
 from __future__ import annotations
@@ -22,11 +24,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from fareline.session import materialize
+
 #: Column sets counted per grouping-sets job.
 DEFAULT_BATCH = 96
 
 #: Rows in the sample that screens three-column candidates.
-SCREEN_ROWS = 200_000
+SCREEN_ROWS = 20_000
 
 STATUS_SCHEMA = T.StructType(
     [
@@ -107,6 +111,62 @@ def check_dependency(df: DataFrame, lhs: Sequence[str], rhs: str) -> DataFrame:
     )
 
 
+_FIXED = (T.BooleanType, T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType,
+          T.DateType, T.TimestampType, T.TimestampNTZType, T.DecimalType)
+
+
+def _fixed_width(dtype: T.DataType) -> bool:
+    return isinstance(dtype, _FIXED)
+
+
+def check_by_extremes(df: DataFrame, candidates: Sequence[tuple], batch: int = DEFAULT_BATCH) -> dict:
+    """Whether each (lhs, rhs) holds, for right sides of fixed-width types.
+
+    Within a group of rows equal on lhs, rhs is constant exactly when its
+    minimum equals its maximum and it is NULL on all or none of the rows.  One
+    grouping-sets job per batch of left sides evaluates every right side of
+    those left sides at once with fixed-width aggregates (hash aggregation,
+    combined map-side); only violation counts per (left side, right side)
+    reach the driver.
+    """
+    columns = df.columns
+    by_lhs: dict = {}
+    for lhs, rhs in candidates:
+        by_lhs.setdefault(_ordered(columns, lhs), []).append(rhs)
+    lhs_sets = list(by_lhs)
+    out = {}
+    for start in range(0, len(lhs_sets), batch):
+        chunk = lhs_sets[start : start + batch]
+        used = [c for c in columns if any(c in s for s in chunk)]
+        rhs_cols = [c for c in columns if any(c in by_lhs[s] for s in chunk)]
+        n = len(used)
+
+        def gid(s):
+            return sum(1 << (n - 1 - i) for i, c in enumerate(used) if c not in s)
+
+        ids = {gid(s): s for s in chunk}
+        aggs = [F.count(F.lit(1)).alias("_rows")]
+        for c in rhs_cols:
+            aggs += [F.min(c).alias(f"_mn_{c}"), F.max(c).alias(f"_mx_{c}"), F.count(c).alias(f"_cn_{c}")]
+        groups = df.select(*dict.fromkeys(used + rhs_cols)).groupingSets([list(s) for s in chunk], *used).agg(
+            F.grouping_id().alias("_gid"), *aggs
+        )
+        flags = [
+            F.sum(
+                (
+                    (F.col(f"_mn_{c}") != F.col(f"_mx_{c}"))
+                    | ((F.col(f"_cn_{c}") > 0) & (F.col(f"_cn_{c}") < F.col("_rows")))
+                ).cast("long")
+            ).alias(c)
+            for c in rhs_cols
+        ]
+        for row in groups.groupBy("_gid").agg(*flags).collect():
+            lhs = ids[row["_gid"]]
+            for rhs in by_lhs[lhs]:
+                out[(lhs, rhs)] = (row[rhs] or 0) == 0
+    return {(l, r): out[(_ordered(columns, l), r)] for l, r in candidates}
+
+
 def _single_and_pair_counts(df: DataFrame, batch: int):
     """Class counts of every column and column pair, the row count, and the unique columns.
 
@@ -182,10 +242,17 @@ def classify_dependencies(df: DataFrame, key: str | None = None, exclude_rhs: Se
         else:
             need_triples.append((lhs, rhs))
 
+    fixed_rhs = [(l, r) for l, r in need_triples if _fixed_width(df.schema[r].dataType)]
+    if fixed_rhs:
+        verdicts = check_by_extremes(df, fixed_rhs, batch)
+        for cand in fixed_rhs:
+            status[cand] = "valid" if verdicts[cand] else "invalid"
+        need_triples = [c for c in need_triples if c not in verdicts]
+
     if need_triples:
         survivors = need_triples
         if total > screen_rows:
-            sample = df.sample(False, min(1.0, 2.0 * screen_rows / total), seed).checkpoint(eager=True)
+            sample = materialize(df.sample(False, screen_rows / total, seed), "fd-screen")
             sets = {_ordered(columns, lhs) for lhs, _ in survivors} | {
                 _ordered(columns, lhs + (rhs,)) for lhs, rhs in survivors
             }
@@ -261,6 +328,7 @@ def dependency_report(tables: dict[str, tuple[DataFrame, str]], exclude_rhs: Seq
             out.filter(F.col("status").isin("valid", "pruned"))
             .select("status", "table_name", "line")
             .write.mode("overwrite")
+            .option("partitionOverwriteMode", "static")
             .partitionBy("status", "table_name")
             .text(out_root)
         )

@@ -25,7 +25,7 @@ from fareline.operators import integrity as I
 from fareline.plans import jobs as Jobs
 from fareline.plans.star import build_star, dimensions, ingest_keyed, read_star, write_star
 from fareline.sources import dimensions as D
-from fareline.session import scratch_dir
+from fareline.session import materialize, scratch_dir
 from fareline.sources import csv_io as Csv
 from fareline.sources import tables as Tb
 from fareline.sources import trips as R
@@ -319,7 +319,7 @@ def approx_frequent_itemsets(spark: SparkSession, root: str, min_support: float
 def _stored_trip(spark: SparkSession, root: str) -> DataFrame:
     """The trip table, materialized once for the many counting jobs that read it."""
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return build_star(spark, root).trip.repartition(parts).checkpoint(eager=True)
+    return materialize(build_star(spark, root).trip, "trip").repartition(parts)
 
 
 def partition_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -359,13 +359,13 @@ def discover_dependencies(spark: SparkSession, root: str) -> DataFrame:
 
 def dependency_slice(spark: SparkSession, root: str, limit: int = 1000, offset: int = 0) -> DataFrame:
     """Minimal dependencies on a key-ordered slice of the trip table."""
-    sliced = Fd.key_ordered_slice(build_star(spark, root).trip, "id", limit, offset).checkpoint(eager=True)
+    sliced = materialize(Fd.key_ordered_slice(build_star(spark, root).trip, "id", limit, offset), "trip-slice")
     return Fd.discover_dependencies(sliced, "id", S.FD_EXCLUDED_RHS)
 
 
 def sampled_dependencies(spark: SparkSession, root: str, n: int = 1000) -> DataFrame:
     """Dependency screen on a uniform sample of ``n`` trips: every true dependency appears."""
-    sample = Fd.uniform_sample(build_star(spark, root).trip, n).checkpoint(eager=True)
+    sample = materialize(Fd.uniform_sample(build_star(spark, root).trip, n), "trip-sample")
     return Fd.holding_dependencies(sample, S.FD_EXCLUDED_RHS)
 
 
