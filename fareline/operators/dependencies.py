@@ -167,6 +167,34 @@ def check_by_extremes(df: DataFrame, candidates: Sequence[tuple], batch: int = D
     return {(l, r): out[(_ordered(columns, l), r)] for l, r in candidates}
 
 
+def _single_dependencies(df: DataFrame, candidates: Sequence[tuple], total: int, batch: int):
+    """Whether each one-column candidate holds, and the set of columns unique on every row.
+
+    A unique column determines everything; fixed-width right sides are
+    checked by extremes in one job; other right sides by class counts.
+    """
+    columns = df.columns
+    counts = class_counts(df, [(c,) for c in columns], batch)
+    unique = {c for c in columns if counts[(c,)] == total}
+    out = {}
+    fixed, other = [], []
+    for lhs, rhs in candidates:
+        if lhs[0] in unique:
+            out[(lhs, rhs)] = True
+        elif _fixed_width(df.schema[rhs].dataType):
+            fixed.append((lhs, rhs))
+        else:
+            other.append((lhs, rhs))
+    if fixed:
+        out.update(check_by_extremes(df, fixed, batch))
+    if other:
+        pair_counts = class_counts(df, [lhs + (rhs,) for lhs, rhs in other], batch)
+        pair_counts.update(counts)
+        for lhs, rhs in other:
+            out[(lhs, rhs)] = _holds(pair_counts, lhs, rhs, columns)
+    return out, unique
+
+
 def _single_and_pair_counts(df: DataFrame, batch: int):
     """Class counts of every column and column pair, the row count, and the unique columns.
 
@@ -214,13 +242,13 @@ def classify_dependencies(df: DataFrame, key: str | None = None, exclude_rhs: Se
     if key is not None:
         key_col = next((c for c in columns if c.lower() == key.lower()), None)
     cands = _candidates(columns, set(exclude_rhs), 2)
-    counts, total, unique = _single_and_pair_counts(df, batch)
+    total = df.count()
+    single_holds, unique = _single_dependencies(df, [c for c in cands if len(c[0]) == 1], total, batch)
 
     status = {}
-    need_triples = []
-    for lhs, rhs in cands:
-        if len(lhs) == 1:
-            status[(lhs, rhs)] = "valid" if _holds(counts, lhs, rhs, columns) else "invalid"
+    remaining = []
+    for cand, holds in single_holds.items():
+        status[cand] = "valid" if holds else "invalid"
     for lhs, rhs in cands:
         if len(lhs) != 2:
             continue
@@ -232,22 +260,17 @@ def classify_dependencies(df: DataFrame, key: str | None = None, exclude_rhs: Se
             status[(lhs, rhs)] = "pruned"
         elif pruning == "negative" and "invalid" in singles:
             status[(lhs, rhs)] = "pruned"
-        elif counts[_ordered(columns, lhs)] == total:
-            # The left side is unique on every row, so it determines anything.
+        elif any(c in unique for c in lhs):
+            # A left side containing a column unique on every row determines anything.
             status[(lhs, rhs)] = "valid"
-        elif max(counts[_ordered(columns, (c, rhs))] for c in lhs) > counts[_ordered(columns, lhs)]:
-            # (X, A) has at least as many classes as (c, A) for c in X, so
-            # more classes than X itself: refuted without another count.
-            status[(lhs, rhs)] = "invalid"
         else:
-            need_triples.append((lhs, rhs))
+            remaining.append((lhs, rhs))
 
-    fixed_rhs = [(l, r) for l, r in need_triples if _fixed_width(df.schema[r].dataType)]
+    fixed_rhs = [(l, r) for l, r in remaining if _fixed_width(df.schema[r].dataType)]
     if fixed_rhs:
-        verdicts = check_by_extremes(df, fixed_rhs, batch)
-        for cand in fixed_rhs:
-            status[cand] = "valid" if verdicts[cand] else "invalid"
-        need_triples = [c for c in need_triples if c not in verdicts]
+        for cand, holds in check_by_extremes(df, fixed_rhs, batch).items():
+            status[cand] = "valid" if holds else "invalid"
+    need_triples = [c for c in remaining if c not in status]
 
     if need_triples:
         survivors = need_triples
@@ -261,10 +284,10 @@ def classify_dependencies(df: DataFrame, key: str | None = None, exclude_rhs: Se
             for l, r in need_triples:
                 if (l, r) not in survivors:
                     status[(l, r)] = "invalid"
-        triple_counts = class_counts(df, {_ordered(columns, l + (r,)) for l, r in survivors}, batch, unique)
-        triple_counts.update(counts)
+        sets = {_ordered(columns, l) for l, _ in survivors} | {_ordered(columns, l + (r,)) for l, r in survivors}
+        full_counts = class_counts(df, sets, batch)
         for l, r in survivors:
-            status[(l, r)] = "valid" if _holds(triple_counts, l, r, columns) else "invalid"
+            status[(l, r)] = "valid" if _holds(full_counts, l, r, columns) else "invalid"
 
     rows = [(list(lhs), rhs, status[(lhs, rhs)]) for lhs, rhs in cands]
     return spark.createDataFrame(rows, STATUS_SCHEMA)
