@@ -71,3 +71,25 @@ def test_cleaning_is_idempotent(spark, sf0001):
     star = cleaning.clean_star(catalog.build_star(spark, sf0001))
     _, audit = cleaning.clean_with_audit(star)
     assert all(r.deleted == 0 for r in audit.collect())
+
+
+def test_kept_plus_deleted_equals_input(spark, sf0001):
+    star = catalog.build_star(spark, sf0001)
+    before = {t: getattr(star, t).count() for t in ("location", "trip_time", "trip")}
+    cleaned, audit = cleaning.clean_with_audit(star)
+    deleted = {}
+    for row in audit.collect():
+        if row.table_name is not None:
+            deleted[row.table_name] = deleted.get(row.table_name, 0) + row.deleted
+    for table, n in before.items():
+        assert getattr(cleaned, table).count() + deleted[table] == n
+    total = [r.deleted for r in audit.collect() if r.rule == "total"][0]
+    assert total == sum(deleted.values())
+
+
+def test_cascade_leaves_no_dangling_location_reference(spark, sf0001):
+    from fareline.operators import integrity
+
+    star = cleaning.cascade_deletes(cleaning.clean_star(catalog.build_star(spark, sf0001)))
+    violations = integrity.check_foreign_keys(integrity.star_tables(star))
+    assert violations.filter("reference LIKE 'trip.%location'").count() == 0
