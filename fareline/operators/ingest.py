@@ -53,13 +53,14 @@ def drop_copies(df: DataFrame, key: list[str]) -> DataFrame:
     return out.select(*df.columns)
 
 
-def assign_trip_ids(kept: DataFrame) -> DataFrame:
+def assign_trip_ids(kept: DataFrame, offsets: DataFrame | None = None) -> DataFrame:
     """Add a stable 64-bit ``id`` to kept, de-duplicated delivery rows.
 
     Ids are unique, increase with (file_name, row_in_file), and do not depend
-    on how the input is split into partitions or files.
+    on how the input is split into partitions or files.  ``offsets`` may pass
+    file offsets already computed for the same rows.
     """
-    offsets = file_offsets(kept)
+    offsets = file_offsets(kept) if offsets is None else offsets
     # One row per delivery file: counted before it is broadcast.
     offsets = broadcast_checked(offsets)
     deduped = drop_copies(kept, S.DELIVERY_KEY)
@@ -82,9 +83,9 @@ def trip_values(raw_prefix: str = "") -> list:
     return cols
 
 
-def keyed_trips(kept: DataFrame) -> DataFrame:
+def keyed_trips(kept: DataFrame, offsets: DataFrame | None = None) -> DataFrame:
     """One row per kept delivery row: delivery key, trip columns and raw timestamps."""
-    with_ids = assign_trip_ids(kept)
+    with_ids = assign_trip_ids(kept, offsets)
     return with_ids.select(
         *S.DELIVERY_KEY,
         F.col("id"),
