@@ -21,7 +21,7 @@ PK_SCHEMA = T.StructType(
     ]
 )
 
-#: Parent tables at most this large are broadcast for the reference check.
+#: Parent tables at most this large are broadcast for the foreign-key check.
 PARENT_BROADCAST_ROWS = 1_000_000
 
 
