@@ -14,9 +14,13 @@ from fareline.session import materialize
 
 
 def _star(links: DataFrame) -> DataFrame:
-    """For links from ``a`` to ``b``: every ``b`` to the smallest node of ``a``'s neighbourhood."""
+    """For links from ``a`` to ``b``: every ``b`` to the smallest node of ``a``'s neighbourhood.
+
+    The smallest nodes are stored, so that the join shuffles both sides anew and
+    adaptive execution can split a node that has very many links.
+    """
     smallest = links.groupBy("a").agg(F.min("b").alias("low")).select("a", F.least("a", "low").alias("low"))
-    return links.join(smallest, "a")
+    return links.join(materialize(smallest, "component-lows"), "a")
 
 
 def _large_star(links: DataFrame) -> DataFrame:

@@ -146,10 +146,8 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, key: str = "doc_id", t
     # Rows arrive in any order; sorting them makes the model the same in every run.
     table = table.combine_chunks()
     target = np.asarray(table["target"], dtype=np.float64)
-    dense = np.array(table["dense"].to_pylist(), dtype=np.float64).reshape(len(target), -1)
-    if not len(target):
-        dense = np.zeros((0, len(STATISTICS) + len(metadata)))
-    order = np.lexsort([*dense.T, target]) if len(target) else np.zeros(0, dtype=np.int64)
+    dense = np.array(table["dense"].to_pylist(), dtype=np.float64).reshape(len(target), len(STATISTICS) + len(metadata))
+    order = np.lexsort([*dense.T, target])
     rank = np.empty(len(order), dtype=np.int64)
     rank[order] = np.arange(len(order))
     lengths = np.array([len(x) for x in table["bucket"]], dtype=np.int64)

@@ -39,9 +39,9 @@ LOOKALIKES = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8":
               "@": "a", "$": "s", "!": "i", "|": "il", "+": "t"}
 #: Characters written between the letters of a spaced-out word.
 SEPARATORS = " .-_*"
-#: Log probabilities with which the channel swaps a letter, repeats it, or puts a separator after it,
-#: and with which a separator between single letters is a real word break.
-SWAP, REPEAT, SPACED, BREAK = -1.0, -3.5, -0.5, -4.0
+#: Log probabilities with which the channel swaps a letter, doubles it, writes it a third time or more, or
+#: puts a separator after it, and with which a separator between single letters is a real word break.
+SWAP, DOUBLE, REPEAT, SPACED, BREAK = -1.0, -3.5, -1.0, -0.5, -4.0
 
 _SYMBOLS = 28  # 0: word boundary, 1-26: letters, 27: letters outside a-z
 _SYMBOL = np.zeros(256, dtype=np.int64)
@@ -94,8 +94,8 @@ def restore(observed: str, characters: np.ndarray) -> str:
         arcs = []  # symbol read (None: nothing), its text, log probability in the channel
         if plain or char in LOOKALIKES:
             arcs = [(int(plain), char, 0.0)] if plain else [(ord(c) - 96, c, SWAP) for c in LOOKALIKES[char]]
-            if char == before:
-                arcs.append((None, "", REPEAT))
+            if before.endswith(char):
+                arcs.append((None, "", REPEAT if before == 2 * char else DOUBLE))
         else:
             arcs = [(0, " ", BREAK), (None, "", SPACED)] if char in SEPARATORS else [(0, " ", 0.0)]
         reached: dict = {}
@@ -108,7 +108,7 @@ def restore(observed: str, characters: np.ndarray) -> str:
                     own = (path, text)
                 if state not in reached or reached[state][0] < value:
                     reached[state] = (value, own)
-        beam, before = reached, char
+        beam, before = reached, before[-1:] + char
     path, out = max((value + characters[a][b][0] * (b > 0), path) for (a, b), (value, path) in beam.items())[1], []
     while path:
         path, text = path
