@@ -130,17 +130,21 @@ def peak_hours(star, per_daytype: bool = True) -> DataFrame:
 
 
 def route_revenue(star, trips: DataFrame | None = None) -> DataFrame:
-    """Revenue per (pickup zone name, dropoff zone name); NULL names form groups."""
+    """Revenue per (pickup zone name, dropoff zone name); NULL names form groups.
+
+    Trips are summed by zone id first, so that names are joined to few rows.
+    """
     trips = star.trip if trips is None else trips
     loc = star.dimension("location")
     origin = loc.select(F.col("id").alias("_oid"), F.col("zone").alias("originzone"))
     dest = loc.select(F.col("id").alias("_did"), F.col("zone").alias("destzone"))
     return (
-        trips.select("pickuplocation", "dropofflocation", "totalamount")
+        trips.groupBy("pickuplocation", "dropofflocation")
+        .agg(F.sum("totalamount").alias("revenue"))
         .join(origin, F.col("pickuplocation") == F.col("_oid"))
         .join(dest, F.col("dropofflocation") == F.col("_did"))
         .groupBy("originzone", "destzone")
-        .agg(F.sum("totalamount").alias("totalrevenue"))
+        .agg(F.sum("revenue").cast("decimal(22,2)").alias("totalrevenue"))
     )
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from fareline import schema as S
 from fareline.functions.columns import any_of, keep_unless
 from fareline.functions.joins import broadcast_checked
 
@@ -96,6 +97,16 @@ def drop_outliers(trip: DataFrame, max_distance: float = 100) -> DataFrame:
     return trip.filter(outlier_condition(max_distance))
 
 
+def drop_double_metered(keyed: DataFrame) -> DataFrame:
+    """Of trips that are equal in every trip column and both timestamps, only the one with the lowest id.
+
+    NULL equals NULL.  Rides are grouped with map-side combining, so a ride that
+    occurs very often is no burden.
+    """
+    ride = [c for c in [*S.TRIP_COLUMN_NAMES, "pickup_ts", "dropoff_ts"] if c != "id"]
+    return keyed.groupBy(*ride).agg(F.min("id").alias("id"))
+
+
 # --- star-level application -----------------------------------------------------------
 
 
@@ -189,8 +200,8 @@ def cascade_deletes(star):
             F.col("dropofflocation").isNull() | F.col("_dropofflocation_ok").isNotNull()
         )
         trip_ok = _and(star.trip_ok, ok)
-        # A time row goes with its trip when the trip goes here.
-        time_ok = _and(star.time_ok, ok)
+        # A time row goes with its trip, whichever rule removed that.
+        time_ok = _and(star.time_ok, trip_ok)
         return star.replace(keyed=keyed, trip_ok=trip_ok, time_ok=time_ok)
     trip = resolved(star.trip)
     trip = trip.filter(

@@ -23,7 +23,7 @@ _CLEAN_CTES = """, loc1 AS (
     WHERE (t.pickuplocation IS NULL OR t.pickuplocation IN (SELECT id FROM loc2))
       AND (t.dropofflocation IS NULL OR t.dropofflocation IN (SELECT id FROM loc2))
 ), time2 AS (
-    SELECT * FROM time1 WHERE tripid NOT IN (SELECT id FROM trip1 EXCEPT SELECT id FROM trip2)
+    SELECT * FROM time1 WHERE tripid IN (SELECT id FROM trip2)
 )"""
 
 DROP_NULL_LOCATIONS_SQL = STAR_CTES_SQL + """

@@ -16,7 +16,7 @@ The plan, per run:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -83,9 +83,14 @@ def trip_values(raw_prefix: str = "") -> list:
     return cols
 
 
-def keyed_trips(kept: DataFrame, offsets: DataFrame | None = None) -> DataFrame:
-    """One row per kept delivery row: delivery key, trip columns and raw timestamps."""
-    with_ids = assign_trip_ids(kept, offsets)
+def keyed_trips(kept: DataFrame, numbered: bool = True) -> DataFrame:
+    """One row per kept delivery row: delivery key, trip columns and raw timestamps.
+
+    Without ``numbered`` the ids are null, which spares jobs that never use them
+    the pass over all deliveries that numbering takes.
+    """
+    with_ids = assign_trip_ids(kept) if numbered else drop_copies(kept, S.DELIVERY_KEY).withColumn(
+        "id", F.lit(None).cast("long"))
     return with_ids.select(
         *S.DELIVERY_KEY,
         F.col("id"),
@@ -99,6 +104,11 @@ def trip_table(keyed: DataFrame) -> DataFrame:
     return keyed.select(*S.TRIP_COLUMN_NAMES)
 
 
+def _time_text(timestamp) -> Column:
+    """``HH:mm:ss`` from the timestamp's own text, which no session time zone can shift."""
+    return F.substring(timestamp.cast("string"), 12, 8)
+
+
 def _time_columns(id_col: str) -> list:
     pickup = F.col("pickup_ts")
     dropoff = F.col("dropoff_ts")
@@ -106,9 +116,9 @@ def _time_columns(id_col: str) -> list:
     return [
         F.col(id_col).cast("long").alias("tripid"),
         F.to_date(pickup).alias("pickupdate"),
-        F.date_format(pickup, "HH:mm:ss").alias("pickuptime"),
+        _time_text(pickup).alias("pickuptime"),
         F.to_date(dropoff).alias("dropoffdate"),
-        F.date_format(dropoff, "HH:mm:ss").alias("dropofftime"),
+        _time_text(dropoff).alias("dropofftime"),
         weekday.cast("int").alias("dayofweek"),
         weekday.isin(5, 6).alias("isweekend"),
         pickup.alias("pickup_ts"),
@@ -138,10 +148,11 @@ def timed_trips(keyed: DataFrame) -> DataFrame:
 DELIVERY_ROW_COLUMNS = [*S.DELIVERY_KEY, *[n for n in S.TRIP_COLUMN_NAMES if n != "id"], "pickup_ts", "dropoff_ts"]
 
 
-def delivery_rows(kept: DataFrame) -> DataFrame:
-    """Kept raw rows as (delivery key, trip columns without id, raw timestamps); no de-duplication."""
+def delivery_rows(kept: DataFrame, *extra: str) -> DataFrame:
+    """Kept raw rows as (delivery key, trip columns without id, raw timestamps, ``extra``); no de-duplication."""
     return kept.select(
         *S.DELIVERY_KEY,
         *trip_values(),
         *[F.col(raw).alias(name) for name, raw in TIMESTAMP_COLUMNS],
+        *extra,
     )

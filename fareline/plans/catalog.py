@@ -22,6 +22,7 @@ from fareline.operators import dependencies as Fd
 from fareline.operators import documents as Doc
 from fareline.operators import ingest as ingest_ops
 from fareline.operators import integrity as I
+from fareline.operators import reports as Rep
 from fareline.plans import jobs as Jobs
 from fareline.plans.star import build_star, dimensions, ingest_keyed, read_star, write_star
 from fareline.sources import dimensions as D
@@ -97,61 +98,95 @@ def code_dimensions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def fare_by_weekday(spark: SparkSession, root: str) -> DataFrame:
-    return A.fare_by_weekday(build_star(spark, root))
+    return A.fare_by_weekday(build_star(spark, root, numbered=False))
 
 
 def tip_by_borough(spark: SparkSession, root: str) -> DataFrame:
-    return A.tip_by_borough(build_star(spark, root))
+    return A.tip_by_borough(build_star(spark, root, numbered=False))
 
 
 def trips_by_payment(spark: SparkSession, root: str) -> DataFrame:
-    return A.trips_by_payment(build_star(spark, root))
+    return A.trips_by_payment(build_star(spark, root, numbered=False))
 
 
 def trips_by_daytype(spark: SparkSession, root: str) -> DataFrame:
-    return A.trips_by_daytype(build_star(spark, root))
+    return A.trips_by_daytype(build_star(spark, root, numbered=False))
 
 
 def top_zone_by_borough_day(spark: SparkSession, root: str) -> DataFrame:
-    return A.top_zone_by_borough_day(build_star(spark, root))
+    return A.top_zone_by_borough_day(build_star(spark, root, numbered=False))
 
 
 def averages_by_payment_rate(spark: SparkSession, root: str) -> DataFrame:
-    return A.averages_by_payment_rate(build_star(spark, root))
+    return A.averages_by_payment_rate(build_star(spark, root, numbered=False))
 
 
 def peak_hours(spark: SparkSession, root: str) -> DataFrame:
-    return A.peak_hours(build_star(spark, root), per_daytype=True)
+    return A.peak_hours(build_star(spark, root, numbered=False), per_daytype=True)
 
 
 def peak_hours_per_borough(spark: SparkSession, root: str) -> DataFrame:
-    return A.peak_hours(build_star(spark, root), per_daytype=False)
+    return A.peak_hours(build_star(spark, root, numbered=False), per_daytype=False)
 
 
 def top_routes(spark: SparkSession, root: str) -> DataFrame:
-    return A.top_routes(build_star(spark, root))
+    return A.top_routes(build_star(spark, root, numbered=False))
 
 
 def monthly_trend(spark: SparkSession, root: str) -> DataFrame:
-    return A.monthly_trend(build_star(spark, root))
+    return A.monthly_trend(build_star(spark, root, numbered=False))
 
 
 def congestion_impact(spark: SparkSession, root: str) -> DataFrame:
-    return A.congestion_impact(build_star(spark, root))
+    return A.congestion_impact(build_star(spark, root, numbered=False))
 
 
 def top_zones_by_fare(spark: SparkSession, root: str) -> DataFrame:
-    return A.top_zones_by_fare(build_star(spark, root))
+    return A.top_zones_by_fare(build_star(spark, root, numbered=False))
 
 
 def duration_by_weekday(spark: SparkSession, root: str) -> DataFrame:
-    return A.duration_by_weekday(build_star(spark, root))
+    return A.duration_by_weekday(build_star(spark, root, numbered=False))
 
 
 def flag_rush_hour(spark: SparkSession, root: str) -> DataFrame:
     return A.flag_rush_hour(build_star(spark, root).trip_time)
 
 
+def fare_per_mile_by_zone(spark: SparkSession, root: str) -> DataFrame:
+    return Rep.fare_per_mile_by_zone(build_star(spark, root, numbered=False))
+
+
+def zone_hourly_balance(spark: SparkSession, root: str) -> DataFrame:
+    return Rep.zone_hourly_balance(build_star(spark, root, numbered=False))
+
+
+def fare_distribution(spark: SparkSession, root: str) -> DataFrame:
+    return Rep.fare_distribution(build_star(spark, root, numbered=False))
+
+
+# --- reports on deliveries -------------------------------------------------------
+
+
+def charge_mismatch_report(spark: SparkSession, root: str) -> DataFrame:
+    """Trips whose total is not the sum of their charges; a summary per delivery file is stored next to them."""
+    out = scratch_dir(spark, "charge-mismatches")
+    found = _stored(Rep.charge_mismatches(R.read_current_format(spark, _paths(root)[0])), f"{out}/trips")
+    Rep.mismatches_by_file(found).write.mode("overwrite").parquet(f"{out}/files")
+    return found
+
+
+def late_delivery_report(spark: SparkSession, root: str) -> DataFrame:
+    """Rows picked up outside the month of their delivery file, by file and days."""
+    return Rep.late_deliveries(read_trip_files(spark, root))
+
+
+def accept_deliveries(spark: SparkSession, root: str) -> DataFrame:
+    """Store sound and faulty delivered rows apart, and count both per delivery file."""
+    rows = R.with_completeness(spark, *_paths(root))
+    return Rep.accept_deliveries(rows, dimensions(spark, root)["location"], scratch_dir(spark, "accepted"))
+
+
 # --- cleaning and integrity ----------------------------------------------------
 
 
@@ -180,25 +215,30 @@ def drop_outliers(spark: SparkSession, root: str) -> DataFrame:
     return Cl.drop_outliers(build_star(spark, root).trip)
 
 
+def drop_double_metered(spark: SparkSession, root: str) -> DataFrame:
+    """Trips without those that repeat another trip in everything but the id."""
+    return Cl.drop_double_metered(build_star(spark, root).keyed).select(*S.TRIP_COLUMN_NAMES)
+
+
 def clean_with_audit(spark: SparkSession, root: str) -> DataFrame:
     """Rows each cleaning rule removes, written table by table to a scratch folder."""
-    _, audit = Cl.clean_with_audit(build_star(spark, root), scratch_dir(spark, "cleaned"))
+    _, audit = Cl.clean_with_audit(build_star(spark, root, stored=True), scratch_dir(spark, "cleaned"))
     return audit
 
 
 def check_primary_keys(spark: SparkSession, root: str) -> DataFrame:
     """Primary-key violations of the five keyed star tables."""
-    return I.check_primary_keys(I.star_tables(build_star(spark, root)))
+    return I.check_primary_keys(I.star_tables(build_star(spark, root, stored=True)))
 
 
 def check_foreign_keys(spark: SparkSession, root: str) -> DataFrame:
     """Unresolved references of the uncleaned trip and trip_time tables."""
-    return I.check_foreign_keys(I.star_tables(build_star(spark, root)))
+    return I.check_foreign_keys(I.star_tables(build_star(spark, root, stored=True)))
 
 
-def cleaned_star(spark: SparkSession, root: str):
+def cleaned_star(spark: SparkSession, root: str, numbered: bool = True):
     """The star after the four cleaning rules and the location cascade."""
-    return Cl.cascade_deletes(Cl.clean_star(build_star(spark, root)))
+    return Cl.cascade_deletes(Cl.clean_star(build_star(spark, root, numbered)))
 
 
 def cascade_deletes(spark: SparkSession, root: str) -> DataFrame:
@@ -210,12 +250,12 @@ def cascade_deletes(spark: SparkSession, root: str) -> DataFrame:
 
 def cleaned_monthly_trend(spark: SparkSession, root: str) -> DataFrame:
     """Monthly trend after cleaning and cascading deletions."""
-    return A.monthly_trend(cleaned_star(spark, root))
+    return A.monthly_trend(cleaned_star(spark, root, numbered=False))
 
 
 def cleaned_top_routes(spark: SparkSession, root: str) -> DataFrame:
     """Top routes after cleaning and cascading deletions."""
-    return A.top_routes(cleaned_star(spark, root))
+    return A.top_routes(cleaned_star(spark, root, numbered=False))
 
 
 # --- basket mining ---------------------------------------------------------------
@@ -231,6 +271,11 @@ def trip_baskets(spark: SparkSession, root: str) -> DataFrame:
     return B.trip_baskets(build_star(spark, root).trip)
 
 
+def _baskets(spark: SparkSession, root: str) -> DataFrame:
+    """The baskets alone, for mining: trips need no ids for that."""
+    return B.trip_baskets(build_star(spark, root, numbered=False).trip)
+
+
 def basket_items(spark: SparkSession, root: str) -> DataFrame:
     """One row per trip and item, stored as the items table."""
     return _stored(B.basket_items(trip_baskets(spark, root)), scratch_dir(spark, "items"))
@@ -238,11 +283,11 @@ def basket_items(spark: SparkSession, root: str) -> DataFrame:
 
 def frequent_items(spark: SparkSession, root: str, min_count: int = S.DEFAULT_MIN_COUNT) -> DataFrame:
     """Items in at least ``min_count`` baskets."""
-    return M.frequent_items(trip_baskets(spark, root), min_count)
+    return M.frequent_items(_baskets(spark, root), min_count)
 
 
 def _level(spark: SparkSession, root: str, k: int, min_count: int) -> DataFrame:
-    itemsets = M.frequent_itemsets(trip_baskets(spark, root), min_count, max_size=k)
+    itemsets = M.frequent_itemsets(_baskets(spark, root), min_count, max_size=k)
     return itemsets.filter(itemsets.k == k).select("items", "freq")
 
 
@@ -253,25 +298,22 @@ def candidate_itemsets(spark: SparkSession, root: str, k: int = 2, min_count: in
 
 def count_itemsets(spark: SparkSession, root: str, k: int = 2, min_count: int = S.DEFAULT_MIN_COUNT) -> DataFrame:
     """Size-k candidates contained in at least ``min_count`` baskets, with their counts."""
-    baskets = trip_baskets(spark, root)
     cands = M.candidate_itemsets(_level(spark, root, k - 1, min_count), k)
-    patterns = M.basket_patterns(baskets)
-    max_items = len(S.BASKET_COLUMNS)
-    return M.count_itemsets(patterns, cands, k, min_count, max_items)
+    return M.count_itemsets(_baskets(spark, root), cands, min_count)
 
 
 def frequent_itemsets(spark: SparkSession, root: str, min_count: int = S.DEFAULT_MIN_COUNT) -> DataFrame:
     """Every itemset in at least ``min_count`` trip baskets, levels stored in a scratch folder."""
-    return M.frequent_itemsets(trip_baskets(spark, root), min_count, out_root=scratch_dir(spark, "itemsets"))
+    return M.frequent_itemsets(_baskets(spark, root), min_count, out_root=scratch_dir(spark, "itemsets"))
 
 
 def itemset_levels(spark: SparkSession, root: str) -> DataFrame:
     """Number of frequent itemsets of each size."""
-    return M.itemset_levels(M.frequent_itemsets(trip_baskets(spark, root), S.DEFAULT_MIN_COUNT))
+    return M.itemset_levels(M.frequent_itemsets(_baskets(spark, root), S.DEFAULT_MIN_COUNT))
 
 
 def _mined(spark: SparkSession, root: str, min_count: int = S.DEFAULT_MIN_COUNT):
-    baskets = trip_baskets(spark, root)
+    baskets = materialize(_baskets(spark, root), "baskets")
     n = baskets.count()
     return M.frequent_itemsets(baskets, min_count), n
 
@@ -282,6 +324,13 @@ def itemset_support(spark: SparkSession, root: str) -> DataFrame:
     return M.itemset_support(itemsets, n)
 
 
+def item_row_support(spark: SparkSession, root: str) -> DataFrame:
+    """Frequent itemsets of up to four items with their support as a fraction of all basket items."""
+    baskets = materialize(_baskets(spark, root), "baskets")
+    item_rows = baskets.agg(F.sum(F.size("items"))).first()[0] or 0
+    return M.itemset_support(M.frequent_itemsets(baskets, S.DEFAULT_MIN_COUNT, max_size=4), item_rows)
+
+
 def rule_splits(spark: SparkSession, root: str) -> DataFrame:
     """Every antecedent/consequent split of the frequent itemsets."""
     itemsets, _ = _mined(spark, root)
@@ -296,7 +345,10 @@ def score_rules(spark: SparkSession, root: str) -> DataFrame:
 
 def association_rules(spark: SparkSession, root: str) -> DataFrame:
     """Rules of sizes 2 to 4 meeting the per-size thresholds."""
-    itemsets, n = _mined(spark, root)
+    baskets = materialize(_baskets(spark, root), "baskets")
+    n = baskets.count()
+    least, size = Ru.rule_bounds(n)
+    itemsets = M.frequent_itemsets(baskets, max(S.DEFAULT_MIN_COUNT, least), max_size=size)
     scored = Ru.score_rules(Ru.rule_splits(itemsets), itemsets, n, keep_counts=True)
     return Ru.association_rules(scored, n)
 
@@ -305,12 +357,12 @@ def format_rules(spark: SparkSession, root: str) -> DataFrame:
     """Association rules as text lines, written as one text output per rule size."""
     out = scratch_dir(spark, "rules")
     Ru.write_rule_text(Ru.format_rules(association_rules(spark, root)), out)
-    return spark.read.text(out).select(F.col("k").cast("int").alias("k"), F.col("value").alias("line"))
+    return Ru.read_rule_text(spark, out)
 
 
 def approx_frequent_itemsets(spark: SparkSession, root: str, min_support: float = 0.03) -> DataFrame:
     """Frequent itemsets with estimated support at a relative threshold."""
-    return M.approx_frequent_itemsets(trip_baskets(spark, root), min_support)
+    return M.approx_frequent_itemsets(_baskets(spark, root), min_support)
 
 
 # --- functional dependencies -----------------------------------------------------
@@ -319,7 +371,7 @@ def approx_frequent_itemsets(spark: SparkSession, root: str, min_support: float
 def _stored_trip(spark: SparkSession, root: str) -> DataFrame:
     """The trip table, materialized once for the many counting jobs that read it."""
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return materialize(build_star(spark, root).trip, "trip").repartition(parts)
+    return materialize(build_star(spark, root).trip.repartition(parts), "trip")
 
 
 def partition_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -394,7 +446,7 @@ def trip_documents(spark: SparkSession, root: str) -> DataFrame:
 
 def document_zone_activity(spark: SparkSession, root: str) -> DataFrame:
     """Pickups and dropoffs per zone, counted from the nested documents."""
-    return Doc.document_zone_activity(trip_documents(spark, root))
+    return Doc.document_zone_activity(Doc.trip_documents(build_star(spark, root, numbered=False)))
 
 
 def find_documents(spark: SparkSession, root: str, zones=None, start: str = "2023-01-01 00:00:00",
@@ -409,7 +461,7 @@ def find_documents(spark: SparkSession, root: str, zones=None, start: str = "202
             .filter(F.col("service_zone") == "Airports")
             .select("Zone")
         )
-    return Doc.find_documents(trip_documents(spark, root), zones, start, end)
+    return Doc.find_documents(Doc.trip_documents(build_star(spark, root)), zones, start, end)
 
 
 # --- storage: CSV export and load, clustered layout, keyed merge ----------------
@@ -439,8 +491,10 @@ def write_clustered_trips(spark: SparkSession, root: str) -> DataFrame:
     """Store both facts bucketed by trip id (trip_time also partitioned by month); returns stored trips."""
     star = build_star(spark, root)
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    Tb.write_clustered_trips(star.trip, star.trip_time, scratch_dir(spark, "clustered"), buckets)
-    return spark.table("trip_clustered")
+    out = scratch_dir(spark, "clustered")
+    run = out.rsplit("-", 1)[-1]  # names of its own, so that no other run replaces the tables
+    Tb.write_clustered_trips(star.trip, star.trip_time, out, buckets, f"trip_{run}", f"trip_time_{run}")
+    return spark.table(f"trip_{run}")
 
 
 def upsert_delivery_file(spark: SparkSession, root: str) -> DataFrame:
@@ -462,7 +516,7 @@ def upsert_delivery_file(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_top_routes(spark: SparkSession, root: str) -> DataFrame:
     """Ten highest-revenue routes, estimated in double precision per zone-id pair."""
-    return A.approx_top_routes(build_star(spark, root))
+    return A.approx_top_routes(build_star(spark, root, numbered=False))
 
 
 def star_analytics_suite(spark: SparkSession, root: str) -> DataFrame:

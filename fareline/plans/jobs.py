@@ -52,14 +52,14 @@ def star_analytics_suite(spark: SparkSession, root: str, out_root: str) -> DataF
     per stored answer with its row count and folder.
     """
     base = out_root.rstrip("/")
-    star, audit = Cl.clean_with_audit(build_star(spark, root), f"{base}/cleaning")
+    star, audit = Cl.clean_with_audit(build_star(spark, root, stored=True), f"{base}/cleaning")
     audit.write.mode("overwrite").parquet(f"{base}/cleaning/audit")
     write_star(Cl.cascade_deletes(star), f"{base}/star")
     stored = read_star(spark, f"{base}/star")
     rows = []
     for name, query in SUITE_QUERIES.items():
         path = f"{base}/answers/{name}"
-        query(stored).coalesce(1).write.mode("overwrite").parquet(path)
+        query(stored).write.mode("overwrite").parquet(path)
         rows.append((name, spark.read.parquet(path).count(), path))
     return spark.createDataFrame(rows, SUITE_SCHEMA)
 
@@ -79,11 +79,11 @@ def trip_rule_mining(spark: SparkSession, root: str, out_root: str, min_count: i
     B.basket_items(baskets).write.mode("overwrite").parquet(f"{base}/items")
     n = baskets.count()
     itemsets = M.frequent_itemsets(baskets, min_count, out_root=f"{base}/itemsets")
+    itemsets = itemsets.filter(F.col("k") <= Ru.rule_bounds(n, thresholds)[1])
     scored = Ru.score_rules(Ru.rule_splits(itemsets), itemsets, n, keep_counts=True)
     lines = Ru.format_rules(Ru.association_rules(scored, n, thresholds))
     Ru.write_rule_text(lines, f"{base}/rules")
-    stored = spark.read.text(f"{base}/rules")
-    return stored.select(F.col("k").cast("int").alias("k"), F.col("value").alias("line"))
+    return Ru.read_rule_text(spark, f"{base}/rules")
 
 
 def _hour_band(hour_col):

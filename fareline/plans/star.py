@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fareline import schema as S
 from fareline.functions.columns import all_of
 from fareline.functions.joins import broadcast_checked
-from fareline.operators.ingest import build_trip_time, file_offsets, keyed_trips, timed_trips, trip_table
+from fareline.operators.ingest import build_trip_time, keyed_trips, timed_trips, trip_table
 from fareline.session import materialize
 from fareline.sources.dimensions import code_tables, load_locations, read_zone_lookup
 from fareline.sources.trips import complete_rows, table_path
@@ -89,40 +89,10 @@ class Star:
         return Star(sizes=sizes, **values)
 
 
-#: Stored file offsets per delivery set, reused while the input files are unchanged.
-_OFFSETS: dict = {}
-
-
-def _input_signature(spark: SparkSession, paths: list[str]) -> tuple:
-    """(path, length, modification time) of every file under ``paths``."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    entries = []
-    for path in paths:
-        hpath = jvm.org.apache.hadoop.fs.Path(path)
-        files = hpath.getFileSystem(conf).listFiles(hpath, True)
-        while files.hasNext():
-            status = files.next()
-            entries.append((status.getPath().toString(), status.getLen(), status.getModificationTime()))
-    return (spark.sparkContext.applicationId, tuple(sorted(entries)))
-
-
-def ingest_keyed(spark: SparkSession, root: str) -> DataFrame:
-    """Kept, de-duplicated delivery rows with trip ids, from both formats under ``root``.
-
-    The file offsets of a delivery set are stored once and reused by later
-    jobs of the same application while the input files are unchanged.
-    """
+def ingest_keyed(spark: SparkSession, root: str, numbered: bool = True) -> DataFrame:
+    """Kept, de-duplicated delivery rows of both formats under ``root``, with trip ids if ``numbered``."""
     paths = [table_path(root, S.CURRENT_FORMAT), table_path(root, S.LEGACY_FORMAT)]
-    kept = complete_rows(spark, *paths)
-    signature = _input_signature(spark, paths)
-    stored = _OFFSETS.get(signature)
-    if stored is None:
-        offsets = materialize(file_offsets(kept), "file-offsets")
-        _OFFSETS[signature] = offsets.inputFiles()
-    else:
-        offsets = spark.read.parquet(*stored)
-    return keyed_trips(kept, offsets)
+    return keyed_trips(complete_rows(spark, *paths), numbered)
 
 
 def dimensions(spark: SparkSession, root: str) -> dict[str, DataFrame]:
@@ -132,10 +102,15 @@ def dimensions(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     return dims
 
 
-def build_star(spark: SparkSession, root: str) -> Star:
-    """Build the star schema from the delivered trip files and code tables under ``root``."""
-    keyed = ingest_keyed(spark, root)
-    return Star(keyed=keyed, **dimensions(spark, root))
+def build_star(spark: SparkSession, root: str, numbered: bool = True, stored: bool = False) -> Star:
+    """Build the star schema from the delivered trip files and code tables under ``root``.
+
+    Questions that never use a trip's id leave out ``numbered``.  Jobs that read
+    the facts several times set ``stored``: the ingested rows are then written
+    once, instead of being ingested anew for each use.
+    """
+    keyed = ingest_keyed(spark, root, numbered)
+    return Star(keyed=materialize(keyed, "ingested") if stored else keyed, **dimensions(spark, root))
 
 
 STAR_TABLES = ["trip", "trip_time", "location", "ratecode", "payment", "vendor"]

@@ -35,8 +35,14 @@ def whole_number_form(trip: DataFrame) -> DataFrame:
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write a headed CSV folder; ``overwrite`` replaces earlier output instead of appending."""
-    df.write.mode(mode).option("header", True).csv(path)
+    """Write a headed CSV folder, spaces kept; ``overwrite`` replaces earlier output instead of appending."""
+    (
+        df.write.mode(mode)
+        .option("header", True)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .csv(path)
+    )
 
 
 def export_star_csv(tables: dict[str, DataFrame], root: str) -> dict[str, str]:

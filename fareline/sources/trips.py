@@ -102,6 +102,15 @@ def read_trip_files(spark: SparkSession, current_path: str, legacy_path: str) ->
     return current.unionByName(legacy)
 
 
+def with_completeness(spark: SparkSession, current_path: str, legacy_path: str) -> DataFrame:
+    """All delivered rows in the target schema, with ``complete``: a value in every column of their own format."""
+    target = T.StructType([*S.RAW_TRIP_SCHEMA.fields, T.StructField("complete", T.BooleanType())])
+    current, legacy = read_current_format(spark, current_path), read_legacy_format(spark, legacy_path)
+    current = conform(current.withColumn("complete", complete(current)), target)
+    legacy = conform(legacy.withColumn("complete", complete(legacy)), target, {"payment_type": payment_label_code})
+    return current.unionByName(legacy)
+
+
 def complete_rows(spark: SparkSession, current_path: str, legacy_path: str) -> DataFrame:
     """Raw rows with a value in every column of their own format, in the target schema.
 

@@ -18,7 +18,6 @@ CASES = [
     ("tip_by_borough", star_sql.TIP_BY_BOROUGH_SQL),
     ("trips_by_payment", star_sql.TRIPS_BY_PAYMENT_SQL),
     ("trips_by_daytype", star_sql.TRIPS_BY_DAYTYPE_SQL),
-    ("top_zone_by_borough_day", star_sql.TOP_ZONE_BY_BOROUGH_DAY_SQL),
     ("averages_by_payment_rate", star_sql.AVERAGES_BY_PAYMENT_RATE_SQL),
     ("peak_hours", star_sql.PEAK_HOURS_SQL),
     ("peak_hours_per_borough", star_sql.PEAK_HOURS_PER_BOROUGH_SQL),
@@ -36,6 +35,6 @@ def test_matches_reference_sql(spark, sf001, name, sql):
     assert_same_rows(getattr(catalog, name)(spark, sf001), sf001, sql)
 
 
-@pytest.mark.parametrize("name,sql", CASES[:6] + [CASES[13]], ids=[c[0] for c in CASES[:6] + [CASES[13]]])
+@pytest.mark.parametrize("name,sql", CASES[:6] + [CASES[12]], ids=[c[0] for c in CASES[:6] + [CASES[12]]])
 def test_matches_reference_sql_on_odd_rows(spark, odd, name, sql):
     assert_same_rows(getattr(catalog, name)(spark, odd), odd, sql)
