@@ -18,8 +18,11 @@ from fareline.functions.columns import bin_column
 from fareline.operators import baskets as B
 from fareline.operators import cleaning as Cl
 from fareline.operators import itemsets as M
+from fareline.operators.ingest import build_trip_time, keyed_trips, trip_table
 from fareline.operators import rules as Ru
 from fareline.plans.star import build_star, read_star, write_star
+from fareline.session import materialize
+from fareline.sources.monthly import read_monthly_files
 
 #: The ten analytical questions the suite answers, by output name.
 SUITE_QUERIES = {
@@ -64,6 +67,17 @@ def star_analytics_suite(spark: SparkSession, root: str, out_root: str) -> DataF
     return spark.createDataFrame(rows, SUITE_SCHEMA)
 
 
+def load_monthly_files(spark: SparkSession, folder: str, out_root: str, strict: bool = False) -> DataFrame:
+    """Load a folder of plain monthly trip files and store ``trip`` and ``trip_time`` under ``out_root``.
+
+    Returns every loaded row with its file, position, id, trip values and raw timestamps.
+    """
+    keyed = materialize(keyed_trips(read_monthly_files(spark, folder, strict)), "monthly-trips")
+    trip_table(keyed).write.mode("overwrite").parquet(f"{out_root}/trip")
+    build_trip_time(keyed).write.mode("overwrite").parquet(f"{out_root}/trip_time")
+    return keyed
+
+
 def trip_rule_mining(spark: SparkSession, root: str, out_root: str, min_count: int = S.DEFAULT_MIN_COUNT,
                      thresholds: dict | None = None) -> DataFrame:
     """Delivered trips to binned baskets, frequent itemsets and rule text per size.
