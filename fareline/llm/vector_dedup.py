@@ -110,7 +110,7 @@ def vector_links(rows: DataFrame, min_cosine: float = MIN_COSINE, block_rows: in
 
 
 def near_duplicate_vectors(vectors: DataFrame, key: str = "vec_id", vector: str = "embedding", label: str = "label",
-                           min_cosine: float = MIN_COSINE) -> DataFrame:
+                           min_cosine: float = MIN_COSINE, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """``key``, ``n_links``, ``component_id`` and ``kept`` for every row.
 
     Vectors of equal, non-null label are linked if their cosine is at least
@@ -126,7 +126,7 @@ def near_duplicate_vectors(vectors: DataFrame, key: str = "vec_id", vector: str
         rows.where("vector is not null and id is not null").groupBy("label", "vector").agg(
             F.min("id").alias("id"), F.count("*").alias("copies")).select(
             "label", F.size("vector").alias("length"), "id", "copies", "vector"), "vector-distinct")
-    links = materialize(vector_links(distinct, min_cosine), "vector-links")
+    links = materialize(vector_links(distinct, min_cosine, block_rows), "vector-links")
     components = connected_components(links.select(F.col("id").alias("a"), F.col("low").alias("b")))
     partners = links.groupBy("id").agg(F.sum("links").alias("links"))
     known = materialize(

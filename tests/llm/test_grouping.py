@@ -117,12 +117,7 @@ def test_vector_groups_against_all_pairs(spark):
     low = components(ids, linked)
     expected = {i: (sum(linked(i, j) for j in ids), low[i], low[i] == i) for i in ids}
     for block_rows in (4096, 12):  # one cell; many pivots, replicas and blocks
-        original = vector_dedup.vector_links.__defaults__
-        vector_dedup.vector_links.__defaults__ = (original[0], block_rows)
-        try:
-            found = vector_dedup.near_duplicate_vectors(table).collect()
-        finally:
-            vector_dedup.vector_links.__defaults__ = original
+        found = vector_dedup.near_duplicate_vectors(table, block_rows=block_rows).collect()
         assert {r["vec_id"]: (r["n_links"], r["component_id"], r["kept"]) for r in found} == expected
         assert len(found) == len(rows)
     assert vector_dedup.near_duplicate_vectors(table.limit(0)).count() == 0
