@@ -32,6 +32,11 @@ def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
 
 
+def row_draw(key: Column, text: Column) -> Column:
+    """Number that shuffles the documents; it tells rows apart that share a key but not the text."""
+    return F.xxhash64(F.lit("mix"), key, text)
+
+
 def running_total(rows: DataFrame, group: str, bucket: str, order: list[str], value: str, out: str) -> DataFrame:
     """Add ``out``: the sum of ``value`` over the rows before this one in its group, by bucket and order."""
     totals = rows.groupBy(group, bucket).agg(F.sum(value).alias("_total"))
@@ -104,14 +109,14 @@ def mix_sources(docs: DataFrame, key: str = "doc_id", text: str = "text", source
 
     The mix has a row for each part of a document in a slot: ``slot``,
     ``source``, ``key``, ``repeat`` (from 0), ``first_word`` and ``words``.  The
-    documents have ``key``, ``size`` (words), ``source``, ``source_size``,
-    ``target`` and ``taken``, one row for each row of ``docs``.  Documents
-    without words are never taken; a null source is a source of its own.  The
-    result depends on the rows only, not on their order or partitions.
+    documents have ``key``, ``draw`` (see ``row_draw``), ``size`` (words),
+    ``source``, ``source_size``, ``target`` and ``taken``, one row for each row
+    of ``docs``.  Documents without words are never taken; a null source is a
+    source of its own, and null or repeated keys do no harm.  The result depends
+    on the rows only, not on their order or partitions.
     """
-    spread = F.xxhash64(F.lit("mix"), F.col(key))
     sized = materialize(docs.select(F.col(key).alias("key"), F.col(source).alias("source"),
-                                    word_count(F.col(text)).alias("size"), spread.alias("draw")), "mix-sizes")
+                                    word_count(F.col(text)).alias("size"), row_draw(F.col(key), F.col(text)).alias("draw")), "mix-sizes")
     targets = materialize(source_targets(sized, weights, most), "mix-targets")
     buckets = max(1, int(sized.count() ** 0.5))
     numbered = sized.join(targets, sized.source.eqNullSafe(targets.source)).select(
@@ -130,16 +135,19 @@ def mix_sources(docs: DataFrame, key: str = "doc_id", text: str = "text", source
     taken = mix.groupBy("number", "start").agg(F.sum("words").alias("words"))
     amounts = placed.join(taken, (placed.number == taken.number) & (
         placed.start == taken.start) & (placed["size"] > 0), "left").select(
-        F.col("key").alias(key), "size", "source", "source_size", "target", F.coalesce("words", F.lit(0)).cast("long").alias("taken"))
+        F.col("key").alias(key), "draw", "size", "source", "source_size", "target", F.coalesce("words", F.lit(0)).cast("long").alias("taken"))
     return mix.select("slot", "source", F.col("key").alias(key), "repeat", "first_word", "words"), amounts
 
 
 def mixed_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", source: str = "source") -> DataFrame:
     """The documents of the mix with all their columns, each as often as the mix takes it.
 
-    One document of each source may be taken in part; it stays whole.
+    One document of each source may be taken in part; it stays whole.  Rows with
+    the same key and text all come as often as the one of them that is taken most.
     """
-    amounts = mix_sources(docs, key, text, source)[1].where("taken > 0").groupBy(F.col(key).alias("_key")).agg(
-        F.max(F.ceil(F.col("taken") / F.col("size"))).cast("int").alias("_times"))
-    return docs.join(amounts, docs[key] == F.col("_key")).withColumn(
-        "_times", F.explode(F.sequence(F.lit(1), F.col("_times")))).select(*[docs[c] for c in docs.columns])
+    amounts = mix_sources(docs, key, text, source)[1].where("taken > 0").groupBy(F.col(key).alias("taken_key"), "draw").agg(
+        F.max(F.ceil(F.col("taken") / F.col("size"))).cast("int").alias("times"))
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("document"), F.col(key).alias("key"),
+                       row_draw(F.col(key), F.col(text)).alias("own_draw"))
+    used = rows.join(amounts, F.col("key").eqNullSafe(F.col("taken_key")) & (F.col("own_draw") == F.col("draw")))
+    return used.select("document", F.explode(F.sequence(F.lit(1), "times"))).select("document.*")

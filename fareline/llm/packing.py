@@ -6,8 +6,8 @@ order of their free room, each with bitmaps of its clusters and sources.  A
 document goes to the tightest sequence that has room and no conflict: the search
 starts at the first sequence with enough room and steps on to its successors.
 
-Documents are dealt by hash into shards of bounded text, which are packed
-independently, so no source or cluster, however large, meets in one task.
+Documents are dealt by a hash of key and text into shards of bounded text, which are packed
+independently, so no source, key or cluster, however large, meets in one task.
 """
 
 from __future__ import annotations
@@ -92,7 +92,7 @@ def pack_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", sou
     total = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
     shards = max(1, -(-total // shard_bytes))
     mark = F.col(cluster) if cluster else F.xxhash64(text)
-    rows = docs.select(F.pmod(F.xxhash64(F.lit("shard"), F.col(key)), F.lit(shards)).alias("shard"),
+    rows = docs.select(F.pmod(F.xxhash64(F.lit("shard"), F.col(key), F.col(text)), F.lit(shards)).alias("shard"),
                        F.col(key).alias("key"), F.col(text).alias("text"), F.col(source).cast("string").alias("source"),
                        mark.cast("string").alias("cluster"))
     kind = docs.schema[key].dataType

@@ -72,18 +72,21 @@ def fingerprint(text: memoryview, shingle_words: int = 3) -> int:
 
 def with_fingerprints(docs: DataFrame, key: str = "doc_id", text: str = "text",
                       shingle_words: int = 3) -> DataFrame:
-    """Key and ``fingerprint`` of every document; a null text counts as an empty one."""
+    """``doc`` (the key), ``digest`` (hash of the text) and ``fingerprint`` of every document.
+
+    A null text has the fingerprint of an empty one.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            view, offsets = byte_view(batch.column(1))
+            view, offsets = byte_view(batch.column(2))
             values = [fingerprint(view[offsets[i]:offsets[i + 1]], shingle_words) for i in range(len(batch))]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(values, type=pa.int64())],
-                                             names=["doc", "fingerprint"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(values, type=pa.int64())],
+                                             names=["doc", "digest", "fingerprint"])
 
     kind = docs.schema[key].dataType.simpleString()
-    return docs.select(F.col(key).alias("doc"), F.col(text).alias("text")).mapInArrow(
-        run, f"doc {kind}, fingerprint bigint")
+    return docs.select(F.col(key).alias("doc"), F.xxhash64(text).alias("digest"), F.col(text).alias("text")).mapInArrow(
+        run, f"doc {kind}, digest bigint, fingerprint bigint")
 
 
 def _flips(value: Column, bits) -> Column:
@@ -131,10 +134,12 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
                           shingle_words: int = 3) -> DataFrame:
     """Fingerprint and near-duplicate group of every document.
 
-    Returns ``doc`` (the key), ``fingerprint`` (long) and ``component_id``, the
-    smallest key of the documents reachable over links of at most three bits.
-    Documents without words have fingerprint zero and are linked like any other.
-    Repeated rows are returned as often as they occur; other columns are ignored.
+    Returns ``doc`` (the key), ``fingerprint`` (long), ``component_id``, the
+    smallest key of the documents reachable over links of at most three bits,
+    ``root``, a fingerprint that only this group has, and ``digest``, a hash of
+    the text.  Documents without words have fingerprint zero and are linked like
+    any other.  Repeated rows are returned as often as they occur.  A null key is
+    nobody's component unless the whole group has none.
     """
     printed = materialize(with_fingerprints(docs, key, text, shingle_words), "simhash-prints")
     firsts = materialize(printed.groupBy("fingerprint").agg(F.min("doc").alias("first_doc")), "simhash-distinct")
@@ -148,16 +153,20 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
     roots = firsts.join(final, firsts.fingerprint == final.node, "left").select(
         "fingerprint", "first_doc", F.coalesce("component", "fingerprint").alias("root"))
     smallest = roots.groupBy("root").agg(F.min("first_doc").alias("component_id"))
-    groups = materialize(roots.join(smallest, "root").select("fingerprint", "component_id"), "simhash-components")
-    return printed.join(groups, "fingerprint").select("doc", "fingerprint", "component_id")
+    groups = materialize(roots.join(smallest, "root").select("fingerprint", "component_id", "root"), "simhash-components")
+    return printed.join(groups, "fingerprint").select("doc", "fingerprint", "component_id", "root", "digest")
 
 
 def drop_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text",
                          shingle_words: int = 3) -> DataFrame:
     """One document of each near-duplicate group, the one with the smallest key, with all its columns.
 
-    If that key has several rows, one of them stays.
+    A null key comes last.  If the key has several rows in the group, one of them
+    stays; rows that share a key but belong to different groups do not compete.
     """
-    groups = near_duplicate_groups(docs, key, text, shingle_words)
-    kept = groups.where("doc = component_id").select(F.col("doc").alias(key)).distinct()
-    return docs.join(kept, key, "left_semi").dropDuplicates([key]).select(*docs.columns)
+    first = F.min(F.struct(F.col("doc").isNull(), "doc", "digest")).alias("first")
+    kept = near_duplicate_groups(docs, key, text, shingle_words).groupBy("root").agg(first).select("first.doc", "first.digest")
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("document"), F.col(key).alias("own_key"),
+                       F.xxhash64(text).alias("own_digest"))
+    same = F.col("own_key").eqNullSafe(F.col("doc")) & (F.col("own_digest") == F.col("digest"))
+    return rows.join(kept, same, "left_semi").dropDuplicates(["own_key", "own_digest"]).select("document.*")

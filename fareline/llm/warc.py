@@ -37,12 +37,16 @@ def payload_digest(payload: bytes) -> str:
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
 
-def make_record(key: str, url: str | None, payload: bytes, refers_to: str | None, date: str) -> bytes:
-    """A ``response`` record, or a ``revisit`` of the page ``refers_to``, which leaves the payload out."""
+def make_record(key: str | None, url: str | None, payload: bytes, refers_to: str | None, date: str) -> bytes:
+    """A ``response`` record, or a ``revisit`` of the page ``refers_to``, which leaves the payload out.
+
+    A page without a key gets a record ID of its own.
+    """
+    name = f"urn:uuid:{uuid.uuid4()}" if key is None else f"urn:page:{quote(key, safe='')}"
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
     block = http + (payload if refers_to is None else b"")
     lines = ["WARC/1.1", f"WARC-Type: {'response' if refers_to is None else 'revisit'}",
-             f"WARC-Record-ID: <urn:page:{quote(key, safe='')}>", f"WARC-Date: {date}",
+             f"WARC-Record-ID: <{name}>", f"WARC-Date: {date}",
              f"WARC-Payload-Digest: sha1:{payload_digest(payload)}"]
     if url:
         lines.append("WARC-Target-URI: " + quote(url, safe="!#$%&'()*+,/:;=?@[]~", errors="replace"))
@@ -59,7 +63,7 @@ def parse_record(record: bytes) -> dict:
     block = rest[:int(fields["Content-Length"])]
     http, _, payload = block.partition(b"\r\n\r\n")
     size = int(dict(x.split(b": ", 1) for x in http.split(b"\r\n")[1:])[b"Content-Length"])
-    page = lambda name: unquote(fields[name][len("<urn:page:"):-1]) if name in fields else None
+    page = lambda name: unquote(fields[name][len("<urn:page:"):-1]) if fields.get(name, "").startswith("<urn:page:") else None
     response = fields["WARC-Type"] == "response"
     return {"key": page("WARC-Record-ID"), "record_type": fields["WARC-Type"], "url": fields.get("WARC-Target-URI"),
             "payload_digest": payload_digest(payload) if response else fields["WARC-Payload-Digest"][len("sha1:"):],
@@ -110,14 +114,15 @@ def write_warc(pages: DataFrame, folder: str, key: str = "page_id", url: str = "
     The payload is the page's HTML in UTF-8, empty for a null.  Of pages with
     equal payloads of at least ``min_revisit_bytes``, the one with the smallest
     key is a response and the others revisit it; repeated rows of that key are
-    all responses.  Keys must not be null.
+    all responses.  Pages with a null key revisit a page that has one, and are
+    responses if no equal page has.
     """
     from fareline.session import materialize
 
     payload = F.coalesce(F.col(html), F.lit("")).cast("binary")
     rows = pages.select(F.col(key).alias("key"), F.col(url).alias("url"), payload.alias("payload"), F.sha1(payload).alias("digest"))
     firsts = materialize(rows.groupBy("digest").agg(F.min("key").alias("first")), "warc-firsts")
-    revisits = (F.col("first") != F.col("key")) & (F.octet_length("payload") >= min_revisit_bytes)
+    revisits = F.col("first").isNotNull() & ~F.col("first").eqNullSafe(F.col("key")) & (F.octet_length("payload") >= min_revisit_bytes)
     marked = rows.join(firsts, "digest").select(
         F.col("key").cast("string"), "url", "payload", F.when(revisits, F.col("first")).cast("string").alias("refers_to"))
 

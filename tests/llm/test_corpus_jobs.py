@@ -113,6 +113,16 @@ def test_mix_meets_its_targets(spark):
     assert mixing.mix_sources(docs.limit(0))[1].count() == 0
 
 
+def test_mixed_documents_keep_null_and_repeated_keys(spark):
+    rows = [(i % 4 or None, f"{'w%d ' % i * 30}", "big" if i % 5 else "small", i) for i in range(100)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, times int")
+    mixed = Counter(r["times"] for r in mixing.mixed_documents(docs).collect())
+    taken = {r["draw"]: -(-r["taken"] // r["size"]) for r in mixing.mix_sources(docs)[1].collect()}
+    draws = {r["times"]: r["draw"] for r in docs.select("times", mixing.row_draw(docs.doc_id, docs.text).alias("draw")).collect()}
+    assert len(taken) == len(rows) and {i: mixed[i] for i in draws} == {i: taken[d] for i, d in draws.items()}
+    assert {i % 4 for i in mixed} == {0, 1, 2, 3}
+
+
 def test_archive_is_zstandard_with_a_leading_dictionary():
     records = [warc.make_record(str(i), f"http://a/{i}", f"<p>page {i} of many</p>".encode() * 9, None, "2024-01-01T00:00:00Z")
                for i in range(300)]
@@ -139,6 +149,11 @@ def test_warc_round_trip(spark, scratch):
             assert (r["record_type"], r["refers_to"]) == (("response", None) if first is None else ("revisit", str(first)))
             assert (r["payload"] is None if first else bytes(r["payload"]) == payload)
     assert warc.read_warc(warc.write_warc(table.limit(0), f"file://{scratch}/none")).count() == 0
+    keyless = spark.createDataFrame([(None, "u", "a"), (3, "u", "a"), (None, "u", "b"), (None, "u", "b")], table.select(
+        "page_id", "url", "html").schema)
+    rows = warc.read_warc(warc.write_warc(keyless, f"file://{scratch}/keyless")).collect()
+    assert Counter((r["key"], r["record_type"], r["refers_to"]) for r in rows) == {
+        (None, "revisit", "3"): 1, ("3", "response", None): 1, (None, "response", None): 2}
 
 
 def test_pipeline_stages(spark, sf0001):
@@ -151,4 +166,8 @@ def test_pipeline_stages(spark, sf0001):
             assert 0 < kept.count() <= docs.count() and kept.exceptAll(docs).count() == 0
         docs = kept
     assert docs.where("words > 0 and sequence_id is not null").count() == docs.count() > 0
+    unstored = spark.read.parquet(f"{sf0001}/documents.parquet")
+    for _, stage in corpus_pipeline.STAGES:
+        unstored = stage(spark, unstored, sf0001)
+    assert materialize(unstored).count() == docs.count()
     assert corpus_pipeline.run(spark, sf0001).count() > 0

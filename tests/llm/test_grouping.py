@@ -91,6 +91,14 @@ def test_document_groups(spark):
     assert simhash.near_duplicate_groups(docs.limit(0)).count() == 0
 
 
+def test_one_document_stays_of_every_group_despite_null_and_repeated_keys(spark):
+    rng = random.Random(8)
+    one, two, three = (" ".join(f"{c}{rng.randrange(900)}" for _ in range(80)) for c in "abc")
+    rows = [(5, one), (5, two), (5, two), (7, one), (None, two), (None, three), (None, three)]
+    kept = simhash.drop_near_duplicates(spark.createDataFrame([(*r, 0) for r in rows], "doc_id long, text string, doc int"))
+    assert sorted((r["text"], r["doc_id"]) for r in kept.collect()) == [(one, 5), (two, 5), (three, None)]
+
+
 ODD_VECTORS = [None, [], [0.0, 0.0, 0.0], [1.0, None, 0.0], [float("nan"), 1.0, 0.0], [float("inf"), 1.0, 0.0], [1.0, 0.0]]
 
 
