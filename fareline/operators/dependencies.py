@@ -7,12 +7,11 @@ sets.  Classes are counted with grouping sets: one job per batch of column
 sets, each row expanded once per set of the batch, distinct values combined
 map-side before the shuffle.  Only column names and counts reach the driver.
 
-Candidates for a two-column left side that survive pruning are checked in
-bulk: for fixed-width right sides, one grouping-sets job per batch of left
-sides compares each right side's minimum and maximum within every group;
-other right sides are screened on a sample (a violation in a sample is a
-violation in the table) and the survivors' three-column class counts are
-taken on all rows.
+Candidates are first tried on a uniform sample: a violation there is a
+violation in the table.  What holds in the sample is then checked on all rows,
+in bulk: for fixed-width right sides, one grouping-sets job per batch of left
+sides compares each right side's minimum and maximum within every group; for
+other right sides, the classes with and without them are counted.
 """
 
 from __future__ import annotations
@@ -29,7 +28,7 @@ from fareline.session import materialize
 #: Column sets counted per grouping-sets job.
 DEFAULT_BATCH = 96
 
-#: Rows in the sample that screens three-column candidates.
+#: Rows, about, of the sample on which candidates are tried first.
 SCREEN_ROWS = 20_000
 
 STATUS_SCHEMA = T.StructType(
@@ -167,32 +166,33 @@ def check_by_extremes(df: DataFrame, candidates: Sequence[tuple], batch: int = D
     return {(l, r): out[(_ordered(columns, l), r)] for l, r in candidates}
 
 
-def _single_dependencies(df: DataFrame, candidates: Sequence[tuple], total: int, batch: int):
-    """Whether each one-column candidate holds, and the set of columns unique on every row.
+def _evaluate(df: DataFrame, candidates: Sequence[tuple], batch: int) -> dict:
+    """Whether each (lhs, rhs) holds on the rows of ``df``: by extremes, or by class counts for variable-width types."""
+    columns = df.columns
+    fixed = [(l, r) for l, r in candidates if _fixed_width(df.schema[r].dataType)]
+    other = [(l, r) for l, r in candidates if not _fixed_width(df.schema[r].dataType)]
+    out = check_by_extremes(df, fixed, batch)
+    counts = class_counts(df, {_ordered(columns, s) for l, r in other for s in (l, l + (r,))}, batch)
+    out.update({(l, r): _holds(counts, l, r, columns) for l, r in other})
+    return out
+
+
+def _screened(df: DataFrame, sample: DataFrame, candidates: Sequence[tuple], batch: int) -> dict:
+    """Whether each (lhs, rhs) holds on the rows of ``df``.
 
-    A unique column determines everything; fixed-width right sides are
-    checked by extremes in one job; other right sides by class counts.
+    A violation in the sample is a violation in the table, so only candidates
+    that hold in the sample are checked on all rows.
     """
-    columns = df.columns
-    counts = class_counts(df, [(c,) for c in columns], batch)
-    unique = {c for c in columns if counts[(c,)] == total}
-    out = {}
-    fixed, other = [], []
-    for lhs, rhs in candidates:
-        if lhs[0] in unique:
-            out[(lhs, rhs)] = True
-        elif _fixed_width(df.schema[rhs].dataType):
-            fixed.append((lhs, rhs))
-        else:
-            other.append((lhs, rhs))
-    if fixed:
-        out.update(check_by_extremes(df, fixed, batch))
-    if other:
-        pair_counts = class_counts(df, [lhs + (rhs,) for lhs, rhs in other], batch)
-        pair_counts.update(counts)
-        for lhs, rhs in other:
-            out[(lhs, rhs)] = _holds(pair_counts, lhs, rhs, columns)
-    return out, unique
+    out = _evaluate(sample, candidates, batch)
+    out.update(_evaluate(df, [c for c, holds in out.items() if holds], batch))
+    return out
+
+
+def _unique_columns(df: DataFrame, sample: DataFrame, total: int, batch: int) -> set:
+    """Columns with a different value on every row; only those unique in the sample are counted in full."""
+    rows, found = sample.count(), class_counts(sample, [(c,) for c in df.columns], batch)
+    counts = class_counts(df, [s for s, n in found.items() if n == rows], batch)
+    return {s[0] for s, n in counts.items() if n == total}
 
 
 def _single_and_pair_counts(df: DataFrame, batch: int):
@@ -243,7 +243,11 @@ def classify_dependencies(df: DataFrame, key: str | None = None, exclude_rhs: Se
         key_col = next((c for c in columns if c.lower() == key.lower()), None)
     cands = _candidates(columns, set(exclude_rhs), 2)
     total = df.count()
-    single_holds, unique = _single_dependencies(df, [c for c in cands if len(c[0]) == 1], total, batch)
+    sample = materialize(df.sample(False, min(1.0, screen_rows / max(total, 1)), seed), "fd-screen")
+    unique = _unique_columns(df, sample, total, batch)
+    singles = [c for c in cands if len(c[0]) == 1]
+    single_holds = {c: True for c in singles if c[0][0] in unique}
+    single_holds.update(_screened(df, sample, [c for c in singles if c not in single_holds], batch))
 
     status = {}
     remaining = []
@@ -266,28 +270,8 @@ def classify_dependencies(df: DataFrame, key: str | None = None, exclude_rhs: Se
         else:
             remaining.append((lhs, rhs))
 
-    fixed_rhs = [(l, r) for l, r in remaining if _fixed_width(df.schema[r].dataType)]
-    if fixed_rhs:
-        for cand, holds in check_by_extremes(df, fixed_rhs, batch).items():
-            status[cand] = "valid" if holds else "invalid"
-    need_triples = [c for c in remaining if c not in status]
-
-    if need_triples:
-        survivors = need_triples
-        if total > screen_rows:
-            sample = materialize(df.sample(False, screen_rows / total, seed), "fd-screen")
-            sets = {_ordered(columns, lhs) for lhs, _ in survivors} | {
-                _ordered(columns, lhs + (rhs,)) for lhs, rhs in survivors
-            }
-            sample_counts = class_counts(sample, sets, batch)
-            survivors = [(l, r) for l, r in survivors if _holds(sample_counts, l, r, columns)]
-            for l, r in need_triples:
-                if (l, r) not in survivors:
-                    status[(l, r)] = "invalid"
-        sets = {_ordered(columns, l) for l, _ in survivors} | {_ordered(columns, l + (r,)) for l, r in survivors}
-        full_counts = class_counts(df, sets, batch)
-        for l, r in survivors:
-            status[(l, r)] = "valid" if _holds(full_counts, l, r, columns) else "invalid"
+    for cand, holds in _screened(df, sample, remaining, batch).items():
+        status[cand] = "valid" if holds else "invalid"
 
     rows = [(list(lhs), rhs, status[(lhs, rhs)]) for lhs, rhs in cands]
     return spark.createDataFrame(rows, STATUS_SCHEMA)
