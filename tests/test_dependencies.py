@@ -7,6 +7,7 @@ from itertools import combinations
 
 import pytest
 
+from fareline import schema as S
 from fareline.operators import dependencies as D
 from fareline.operators import dependencies_sql as Q
 from fareline.plans import catalog
@@ -118,3 +119,27 @@ def test_sampled_screen_keeps_every_true_dependency(spark, sf0001):
     full = as_set(D.holding_dependencies(trip, ["mtatax", "improvementsurcharge"]))
     screened = as_set(catalog.sampled_dependencies(spark, sf0001, n=300))
     assert full <= screened
+
+
+def test_report_names_every_candidate_and_stores_the_lists(spark, scratch):
+    df = spark.createDataFrame(FIXTURE, FIXTURE_SCHEMA)
+    out = f"{scratch}/report"
+    lines = {(r.table_name, r.status, r.line) for r in D.dependency_report({"t": (df, "id")}, ["n"], out).collect()}
+    assert ("t", "valid", "a, b -> c") in lines and ("t", "trivial", "id, a -> b") in lines
+    assert ("t", "pruned", "a, b -> k") in lines and ("t", "invalid", "a -> b") in lines
+    assert len(lines) == 5 * 5 + 5 * 10  # five right sides (never n), one or two of the other five columns
+    stored = {(r.table_name, r.status, r.value) for r in spark.read.text(out).collect()}
+    assert stored == {x for x in lines if x[1] in ("valid", "pruned")}
+
+
+def test_slice_equals_brute_force(spark, sf0001):
+    trip = catalog.build_star(spark, sf0001).trip
+    cols, rows = trip.columns, [tuple(r) for r in trip.orderBy("id").limit(70).collect()][30:]
+    want = set()
+    for rhs in set(cols) - set(S.FD_EXCLUDED_RHS):
+        others = [c for c in cols if c != rhs]
+        single = {c for c in others if brute_holds(rows, cols, (c,), rhs)}
+        want |= {((c,), rhs) for c in single}
+        want |= {(pair, rhs) for pair in combinations(others, 2)
+                 if "id" not in pair and not single & set(pair) and brute_holds(rows, cols, pair, rhs)}
+    assert as_set(catalog.dependency_slice(spark, sf0001, limit=40, offset=30)) == want
