@@ -57,8 +57,9 @@ def _cells(rows: DataFrame, pivots: dict[int, np.ndarray], radius: float) -> Dat
                 distance = np.sqrt(np.maximum(0, 1 + (near ** 2).sum(axis=1) - 2 * directions @ near.T))
                 home = distance.argmin(axis=1)
                 own_distance = distance[np.arange(len(home)), home][:, None]
-                # Each pair is to meet once: in the later one of its two cells.
-                row, cell = np.nonzero((distance <= own_distance + 2 * radius + 1e-9)
+                # Each pair is to meet once: in the later one of its two cells.  Distances near zero have
+                # rounding errors of about 1e-8, which the margin covers.
+                row, cell = np.nonzero((distance <= own_distance + 2 * radius + 1e-6)
                                        & (np.arange(len(near)) >= home[:, None]))
                 copy = own.take(pa.array(row))
                 yield copy.append_column("cell", pa.array(cell.astype(np.int32))).append_column(
