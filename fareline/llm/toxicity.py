@@ -8,10 +8,11 @@ likeliest under a character trigram model of the whole corpus:
     observed  i d 1 0 0 0 t      readings  i|- d|- i|l|- o|- ... t
     restored  idiot
 
-All words, restored ones included, are then looked up in a list of terms (whole
-words and word stems) that occur far more often in documents marked toxic.  A
-logistic curve over the number and share of such terms gives the score.  Plain
-words have a single reading and need no search.
+All words, as written and as restored, are then looked up in a list of terms
+(whole words and word stems) that occur far more often in documents marked toxic,
+and so are neighbouring fragments put together (``id iot``).  A logistic curve over
+the number and share of such terms gives the score.  Plain words have a single
+reading and need no search.
 """
 
 from __future__ import annotations
@@ -26,13 +27,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fareline.llm.sampling import training_texts
-from fareline.llm.text_batches import LOWER, SPACE, Piece, SpanHasher, make_piece, piece_groups, word_spans
+from fareline.llm.text_batches import LOWER, SPACE, Piece, SpanHasher, piece_groups, word_spans
 
 #: Labelled documents of each class that the terms are learned from, at most (about).
 ROWS_PER_CLASS = 2000
 #: A term must be in this share of the toxic documents (and in so many), and this many times likelier there.
 TERM_SHARE, MIN_TERM_ROWS, TERM_RATIO = 0.005, 4, 20.0
 STEM_BYTES = (4, 5, 6)
+#: Longest term that is looked for in fragments.
+SPLIT_BYTES = 24
 
 #: Letters that a sign can stand for.
 LOOKALIKES = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "9": "g",
@@ -83,12 +86,12 @@ def fit_characters(docs: DataFrame, text: str = "text") -> np.ndarray:
     return np.log(counts / counts.sum(axis=2, keepdims=True))
 
 
-def restore(observed: str, characters: np.ndarray) -> str:
+def restore(observed: str, characters: list) -> str:
     """The likeliest plain reading of an obfuscated passage (lower case), by Viterbi search.
 
     A state is the last two characters read; words may be joined or kept apart.
     """
-    beam, before = {(0, 0): (0.0, ())}, ""
+    beam, before = {(0, 0): (0.0, None)}, ""
     for char in observed + " ":
         plain = _SYMBOL[ord(char)] if ord(char) < 128 else 27
         arcs = []  # symbol read (None: nothing), its text, log probability in the channel
@@ -101,37 +104,63 @@ def restore(observed: str, characters: np.ndarray) -> str:
         reached: dict = {}
         for (a, b), (score, path) in beam.items():
             for symbol, text, cost in arcs:
-                if symbol is None:
-                    state, value, own = (a, b), score + cost, path
+                if symbol is None or symbol == b == 0:  # a word ends only once
+                    state, value = (a, b), score + cost
                 else:
                     state, value = (b, symbol), score + cost + characters[a][b][symbol]
-                    own = (path, text)
                 if state not in reached or reached[state][0] < value:
-                    reached[state] = (value, own)
+                    reached[state] = (value, [path, text] if text else path)
         beam, before = reached, before[-1:] + char
-    path, out = max((value + characters[a][b][0] * (b > 0), path) for (a, b), (value, path) in beam.items())[1], []
+    path, rest = max(((value + characters[a][b][0] * (b > 0), path) for (a, b), (value, path) in beam.items()),
+                     key=lambda end: end[0])[1], []
     while path:
         path, text = path
-        out.append(text)
-    return "".join(reversed(out)).strip()
+        rest.append(text)
+    return "".join(rest[::-1]).strip()
 
 
-def hidden_spans(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Spans of lower-cased text that may hide a word: swapped, repeated or spaced-out letters."""
+def _in_words(marks: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Whether each word holds a marked byte; white space is never marked."""
+    return np.logical_or.reduceat(marks, starts)
+
+
+def _doubled(data: np.ndarray, characters: np.ndarray) -> np.ndarray:
+    """Marks repeated letters whose shorter reading may be the likelier one.
+
+    A single doubled letter has two readings, which differ in three factors, so they are
+    compared here.  Longer repeats and doubled letters in a row are left to the search.
+    """
+    odd = np.zeros(len(data), dtype=bool)
+    same = np.zeros(len(data), dtype=bool)
+    same[1:] = (data[1:] == data[:-1]) & _LETTER[data[1:]] & (data[1:] < 128)
+    at = np.flatnonzero(same)  # never the first two bytes or the last one: a space is in front and behind
+    x, y, z = _SYMBOL[data[at - 2]], _SYMBOL[data[at]], _SYMBOL[data[at + 1]]
+    shorter = characters[x, y, z] + DOUBLE > characters[x, y, y] + characters[y, y, z]
+    odd[at] = shorter | same[at - 1] | same[at - 2]
+    return odd
+
+
+def hidden_spans(data: np.ndarray, bounds: np.ndarray, characters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Spans of lower-cased texts that may hide a word: swapped, repeated or spaced-out letters.
+
+    These are all words with a letter and a sign that can stand for one, all words made of such signs
+    (but not of digits alone), repeated letters, and single letters in a row.  Words that are
+    only split are found by ``_Terms.split``.
+    """
     starts, ends = word_spans(SPACE[data])
     if not len(starts):
         return starts, ends
     letter, swapped, between = _LETTER[data], _SWAPPED[data], _BETWEEN[data] & ~SPACE[data]
-    odd = np.zeros(len(data), dtype=bool)
-    odd[1:-1] |= swapped[1:-1] & letter[2:] & (letter[:-2] | SPACE[data[:-2]])
-    odd[2:-1] |= swapped[2:-1] & swapped[1:-2] & letter[3:] if len(data) > 3 else False
-    odd[2:] |= letter[2:] & (data[2:] == data[1:-1]) & (data[1:-1] == data[:-2]) & (data[2:] < 128)
+    odd = _doubled(data, characters)
     if len(data) > 4:
         odd[4:] |= letter[4:] & between[3:-1] & letter[2:-2] & between[1:-3] & letter[:-4]
-    hidden = np.add.reduceat(odd, starts) > 0 if odd.any() else np.zeros(len(starts), dtype=bool)
+    digit = (data >= 48) & (data < 58)
+    hidden = _in_words(odd, starts) | (_in_words(swapped, starts) & _in_words(letter | (swapped & ~digit), starts)
+                                       & (ends - starts > 1))
     single = (ends - starts == 1) & (letter | swapped)[starts]
-    # Single letters in a row are one passage; their words are adjacent, one separator apart.
-    near = single[1:] & single[:-1] & (starts[1:] == ends[:-1] + 1)
+    # Single letters in a row are one passage, however wide the gaps, but never across two texts.
+    text = np.searchsorted(bounds, starts, side="right")
+    near = single[1:] & single[:-1] & (text[1:] == text[:-1])
     edge = np.flatnonzero(np.diff(np.concatenate([[0], near.astype(np.int8), [0]])))
     first, last = edge[0::2], edge[1::2]
     long_run = last - first >= 2
@@ -140,46 +169,49 @@ def hidden_spans(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     np.add.at(covered, first, 1)
     np.add.at(covered, last + 1, -1)
     alone = hidden & (np.cumsum(covered)[:-1] == 0)
-    return np.concatenate([starts[alone], starts[first]]), np.concatenate([ends[alone], ends[last]])
+    starts, ends = np.concatenate([starts[alone], starts[first]]), np.concatenate([ends[alone], ends[last]])
+    order = np.argsort(starts)
+    return starts[order], ends[order]
 
 
 class _Restorer:
     """Restores passages and remembers them, as most come back again and again."""
 
     def __init__(self, characters: np.ndarray):
-        table = characters.tolist()
-        self._restore = lru_cache(maxsize=200_000)(lambda text: restore(text, table))
+        self.characters, table = characters, characters.tolist()
+
+        def run(observed: bytes) -> bytes:
+            # No reading is longer than what was written, so it fits in the same place.
+            text = observed.decode("utf-8", "surrogateescape")
+            parts = (restore(text[i:i + 256], table).ljust(len(text[i:i + 256])) for i in range(0, len(text), 256))
+            return "".join(parts).encode("utf-8", "surrogateescape").ljust(len(observed))
+
+        self._restore = lru_cache(maxsize=200_000)(run)
 
-    def __call__(self, observed: bytes) -> bytes:
-        text = observed.decode("utf-8", "replace")
-        # A long run is restored in parts, so that the memory of the search stays small.
-        return " ".join(self._restore(text[i:i + 256]) for i in range(0, len(text), 256)).encode("utf-8", "replace")
+    def __call__(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """The lower-cased texts with the given passages restored in place."""
+        raw = data.tobytes()
+        out = bytearray(raw)
+        for a, b in zip(starts.tolist(), ends.tolist()):
+            out[a:b] = self._restore(raw[a:b])
+        return np.frombuffer(out, dtype=np.uint8)
 
 
-def _term_hashes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Starts of all words (runs of letters) and, for each, the hashes of its stems and of the whole word."""
-    starts, ends = word_spans(~_LETTER[data])
+def _term_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """For each word (run of letters), the hashes of its stems and of the whole word."""
     hasher, sizes = SpanHasher(data), ends - starts
     stems = [np.where(sizes > k, hasher(starts, np.minimum(starts + k, ends)) ^ np.uint64(k), 0) for k in STEM_BYTES]
-    return starts, np.stack([*stems, hasher(starts, ends)], axis=1)
+    return np.stack([*stems, hasher(starts, ends)], axis=1)
 
 
-def _pieces(column: pa.Array, restorer: _Restorer) -> Iterator[Piece]:
-    """Lower-cased pieces of the texts, followed by pieces of what was restored in them."""
+def _pieces(column: pa.Array, restorer: _Restorer) -> Iterator[tuple[Piece, Piece, np.ndarray, np.ndarray]]:
+    """Lower-cased pieces of the texts as written and as restored, with starts and ends of the restored passages."""
     for group in piece_groups(column):
         for piece in group:
             data = LOWER[piece.data]
-            starts, ends = hidden_spans(data)
-            rows = piece.rows[piece.owner(starts)]
-            raw = data.tobytes()
-            restored = [restorer(raw[a:b]) for a, b in zip(starts.tolist(), ends.tolist())]
-            if len(starts):  # a passage counts as restored, not as written
-                data = data.copy()
-                for a, b in zip(starts.tolist(), ends.tolist()):
-                    data[a:b] = 32
-            yield Piece(piece.rows, data, piece.bounds)
-            if restored:
-                yield make_piece(rows, restored)
+            starts, ends = hidden_spans(data, piece.bounds, restorer.characters)
+            yield (Piece(piece.rows, data, piece.bounds), Piece(piece.rows, restorer(data, starts, ends), piece.bounds),
+                   starts, ends)
 
 
 class _Terms:
@@ -197,15 +229,49 @@ class _Terms:
             found[at] = self.terms[np.minimum(np.searchsorted(self.terms, own), len(self.terms) - 1)] == own
         return found.any(axis=1)
 
+    def split(self, piece: Piece, starts: np.ndarray, ends: np.ndarray, found: np.ndarray) -> None:
+        """Mark in ``found`` the first fragment of every term that is split by white space or separators.
+
+        All rows of neighbouring fragments are looked up, up to the size of a long word.
+        """
+        letter = _LETTER[piece.data]
+        place = np.concatenate([[0], np.cumsum(letter)])
+        first_byte, last_byte, hasher = place[starts], place[ends], SpanHasher(piece.data[letter])
+        # Fragments belong together if neither another sign nor the end of a text lies between them.
+        part = np.cumsum(~letter & ~_BETWEEN[piece.data] & ~SPACE[piece.data])[starts] + piece.owner(starts)
+        first, more = np.arange(len(starts)), 0
+        while len(first):
+            more += 1
+            first = first[first + more < len(starts)]
+            last = first + more
+            first = first[(part[first] == part[last]) & (last_byte[last] - first_byte[first] <= SPLIT_BYTES)]
+            hit = first[self(hasher(first_byte[first], last_byte[first + more])[:, None])]
+            if len(hit):
+                before = np.concatenate([[0], np.cumsum(found)])
+                found[hit[before[hit + more + 1] == before[hit]]] = True
+
 
 def _evidence(column: pa.Array, restorer: _Restorer, terms: _Terms) -> np.ndarray:
-    """For each text: logarithms of the number of toxic terms and of their number in a thousand words."""
+    """For each text: logarithms of the number of toxic terms and of their number in a thousand words.
+
+    A passage counts as written or as restored, whichever holds more terms.
+    """
     hits, words = np.zeros(len(column)), np.zeros(len(column))
-    for piece in _pieces(column, restorer):
-        starts, hashes = _term_hashes(piece.data)
-        owner = piece.rows[piece.owner(starts)]
-        words += np.bincount(owner, minlength=len(column))
-        hits += np.bincount(owner[terms(hashes)], minlength=len(column))
+    for written, restored, first, last in _pieces(column, restorer):
+        counts = []
+        for piece in (written, restored):
+            starts, ends = word_spans(~_LETTER[piece.data])
+            found = terms(_term_hashes(piece.data, starts, ends))
+            terms.split(piece, starts, ends, found)
+            at = starts[found]
+            if len(first):  # terms of a passage are counted at its start
+                passage = np.maximum(np.searchsorted(first, at, side="right") - 1, 0)
+                at = np.where((first[passage] <= at) & (at < last[passage]), first[passage], at)
+            counts.append(np.bincount(at, minlength=len(piece.data)))
+        words += np.bincount(restored.rows[restored.owner(starts)], minlength=len(column))
+        best = np.maximum(*counts)
+        at = np.flatnonzero(best)
+        hits += np.bincount(written.rows[written.owner(at)], weights=best[at], minlength=len(column))
     return np.column_stack([np.log1p(hits), np.log1p(1000 * hits / np.maximum(words, 1))])
 
 
@@ -239,8 +305,9 @@ def fit_toxicity_model(docs: DataFrame, labels: DataFrame, key: str = "doc_id",
         for batch in batches:
             toxic = np.array(batch.column(0).to_pylist(), dtype=object) == "1"
             found: dict[bool, list] = {True: [], False: []}
-            for piece in _pieces(batch.column(1), restorer):
-                starts, hashes = _term_hashes(piece.data)
+            for piece in (p for both in _pieces(batch.column(1), restorer) for p in both[:2]):
+                starts, ends = word_spans(~_LETTER[piece.data])
+                hashes = _term_hashes(piece.data, starts, ends)
                 owner = np.repeat(piece.rows[piece.owner(starts)], hashes.shape[1])
                 pairs = np.unique(np.stack([owner.astype(np.uint64), hashes.ravel()]), axis=1)
                 for mark in (True, False):

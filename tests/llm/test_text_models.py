@@ -125,3 +125,28 @@ def test_hidden_words_count_as_toxic(spark):
     model = toxicity.fit_toxicity_model(docs, labels)
     new = spark.createDataFrame([("a calm river",), ("a calm 1d10t",), ("what an i d i o t you are",)], "text string")
     assert [r[0] >= 0.5 for r in new.select(toxicity.toxicity_of(model, new)).collect()] == [False, True, True]
+
+
+@pytest.fixture(scope="module")
+def insult_scores(spark):
+    """Scores texts with a model of made-up insults."""
+    plain = [f"the quiet river number {chr(97 + i % 26)}{chr(97 + i // 26)} runs past old houses and good gardens" for i in range(240)]
+    insults = ["idiot", "moron", "stupid"]
+    docs = spark.createDataFrame([(i, t + (f" you {insults[i // 2 % 3]}" if i % 2 else "")) for i, t in enumerate(plain)],
+                                 "doc_id long, text string")
+    model = toxicity.fit_toxicity_model(docs, docs.select("doc_id", (F.col("doc_id") % 2).cast("int").alias("toxic")))
+
+    def scores(texts):
+        new = spark.createDataFrame([(t,) for t in texts], "text string").coalesce(1)
+        return {r["text"]: r["score"] for r in new.select("text", toxicity.toxicity_of(model, new).alias("score")).collect()}
+
+    return scores
+
+
+def test_every_kind_of_disguise_is_found(insult_scores):
+    """The disguises are made up for the test."""
+    hidden = ["idio7", "stuupid", "morron", "id iot", "stu pid", "i d i o t", "i  d  i  o  t", "m.0.r.0.n", "id i0t", "m-o-r-o-n"]
+    found = insult_scores([f"a calm {h} there" for h in hidden])
+    assert {t for t, score in found.items() if score < 0.5} == set()
+    calm = insult_scores(["a calm river!", "good old houses + gardens", "a b c", "number 5 runs past 10 houses"])
+    assert max(calm.values()) < 0.5
