@@ -89,14 +89,16 @@ def fit_characters(docs: DataFrame, text: str = "text") -> np.ndarray:
 def restore(observed: str, characters: list) -> str:
     """The likeliest plain reading of an obfuscated passage (lower case), by Viterbi search.
 
-    A state is the last two characters read; words may be joined or kept apart.
+    A state is the last two characters read; words may be joined or kept apart,
+    and a look-alike sign may also be just a sign between words.
     """
     beam, before = {(0, 0): (0.0, None)}, ""
     for char in observed + " ":
         plain = _SYMBOL[ord(char)] if ord(char) < 128 else 27
         arcs = []  # symbol read (None: nothing), its text, log probability in the channel
         if plain or char in LOOKALIKES:
-            arcs = [(int(plain), char, 0.0)] if plain else [(ord(c) - 96, c, SWAP) for c in LOOKALIKES[char]]
+            arcs = [(int(plain), char, 0.0)] if plain else [
+                *((ord(c) - 96, c, SWAP) for c in LOOKALIKES[char]), (0, " ", BREAK)]
             if before.endswith(char):
                 arcs.append((None, "", REPEAT if before == 2 * char else DOUBLE))
         else:

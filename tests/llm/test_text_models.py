@@ -150,3 +150,10 @@ def test_every_kind_of_disguise_is_found(insult_scores):
     assert {t for t, score in found.items() if score < 0.5} == set()
     calm = insult_scores(["a calm river!", "good old houses + gardens", "a b c", "number 5 runs past 10 houses"])
     assert max(calm.values()) < 0.5
+
+
+def test_plain_insults_beside_signs_are_found_once(insult_scores):
+    """The insults are made up for the test."""
+    found = insult_scores([f"a calm {h} there" for h in ["idiot", "@idiot", "river!idiot", "|idiot|", "idiot!", "|m0ron|"]])
+    assert {t for t, score in found.items() if score < 0.5} == set()
+    assert found["a calm |idiot| there"] == pytest.approx(found["a calm idiot there"])
