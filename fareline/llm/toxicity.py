@@ -17,6 +17,7 @@ reading and need no search.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
@@ -52,6 +53,8 @@ _SYMBOL[97:123], _SYMBOL[128:] = np.arange(1, 27), 27
 _LETTER = _SYMBOL > 0
 _SWAPPED = np.isin(np.arange(256), [ord(c) for c in LOOKALIKES])
 _BETWEEN = np.isin(np.arange(256), [ord(c) for c in SEPARATORS])
+#: No word has so many equal letters in a row; the rest of them adds nothing to a reading.
+_LONG_REPEAT = re.compile(r"(.)\1{8,}", re.DOTALL)
 
 
 @dataclass
@@ -92,8 +95,8 @@ def restore(observed: str, characters: list) -> str:
     A state is the last two characters read; words may be joined or kept apart,
     and a look-alike sign may also be just a sign between words.
     """
-    beam, before = {(0, 0): (0.0, None)}, ""
-    for char in observed + " ":
+    beam, before, out = {(0, 0): (0.0, None)}, "", []
+    for at, char in enumerate(observed + " ", 1):
         plain = _SYMBOL[ord(char)] if ord(char) < 128 else 27
         arcs = []  # symbol read (None: nothing), its text, log probability in the channel
         if plain or char in LOOKALIKES:
@@ -113,12 +116,33 @@ def restore(observed: str, characters: list) -> str:
                 if state not in reached or reached[state][0] < value:
                     reached[state] = (value, [path, text] if text else path)
         beam, before = reached, before[-1:] + char
+        if at % 256 == 0:
+            # A state changes at most three later factors, so one this far behind can no longer win.
+            least = max(score for score, _ in beam.values()) - 100
+            beam = {state: end for state, end in beam.items() if end[0] >= least}
+            _settle([path for _, path in beam.values()], out)
     path, rest = max(((value + characters[a][b][0] * (b > 0), path) for (a, b), (value, path) in beam.items()),
                      key=lambda end: end[0])[1], []
     while path:
         path, text = path
         rest.append(text)
-    return "".join(rest[::-1]).strip()
+    return "".join(out + rest[::-1]).strip()
+
+
+def _settle(paths: list, out: list[str]) -> None:
+    """Move the beginning that all paths share to ``out``, so that a long search needs little memory."""
+    chain, node = [], paths[0]
+    while node:
+        chain.append(node)
+        node = node[0]
+    depth, shared = {id(node): i for i, node in enumerate(chain)}, 0
+    for node in paths[1:]:
+        while node and id(node) not in depth:
+            node = node[0]
+        shared = max(shared, depth[id(node)] if node else len(chain))
+    if shared < len(chain):
+        out.extend(text for _, text in reversed(chain[shared:]))
+        chain[shared][:] = None, ""
 
 
 def _in_words(marks: np.ndarray, starts: np.ndarray) -> np.ndarray:
@@ -184,9 +208,8 @@ class _Restorer:
 
         def run(observed: bytes) -> bytes:
             # No reading is longer than what was written, so it fits in the same place.
-            text = observed.decode("utf-8", "surrogateescape")
-            parts = (restore(text[i:i + 256], table).ljust(len(text[i:i + 256])) for i in range(0, len(text), 256))
-            return "".join(parts).encode("utf-8", "surrogateescape").ljust(len(observed))
+            text = restore(_LONG_REPEAT.sub(r"\1" * 8, observed.decode("utf-8", "surrogateescape")), table)
+            return text.encode("utf-8", "surrogateescape").ljust(len(observed))
 
         self._restore = lru_cache(maxsize=200_000)(run)
 
@@ -195,7 +218,7 @@ class _Restorer:
         raw = data.tobytes()
         out = bytearray(raw)
         for a, b in zip(starts.tolist(), ends.tolist()):
-            out[a:b] = self._restore(raw[a:b])
+            out[a:b] = (self._restore if b - a <= 256 else self._restore.__wrapped__)(raw[a:b])
         return np.frombuffer(out, dtype=np.uint8)
 
 

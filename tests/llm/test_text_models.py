@@ -157,3 +157,14 @@ def test_plain_insults_beside_signs_are_found_once(insult_scores):
     found = insult_scores([f"a calm {h} there" for h in ["idiot", "@idiot", "river!idiot", "|idiot|", "idiot!", "|m0ron|"]])
     assert {t for t, score in found.items() if score < 0.5} == set()
     assert found["a calm |idiot| there"] == pytest.approx(found["a calm idiot there"])
+
+
+def test_hidden_words_anywhere_in_a_long_passage(spark):
+    """The corpus and the hidden words are made up for the test."""
+    docs = spark.createDataFrame([("you loser are such an idiot and this is a stupid moron",)] * 5, "text string")
+    restorer = toxicity._Restorer(toxicity.fit_characters(docs))
+    for shift in range(0, 12):
+        written = b"x" * shift + b" , " + b" ".join(b"1 d 1 0 t ," for _ in range(60))
+        data = np.frombuffer(written, dtype=np.uint8)
+        restored = restorer(data, np.array([0]), np.array([len(data)])).tobytes()
+        assert len(restored) == len(written) and restored.split().count(b"idiot") == 60
