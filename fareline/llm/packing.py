@@ -17,7 +17,7 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fareline.llm.text_batches import SPACE, word_spans
@@ -74,25 +74,32 @@ _FIELDS = (("piece", pa.int32()), ("first_word", pa.int64()), ("words", pa.int64
 
 
 def pack_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", source: str = "source",
-                   cluster: str | None = None, capacity: int = SEQUENCE_WORDS,
+                   cluster: str | None = None, groups: DataFrame | None = None, capacity: int = SEQUENCE_WORDS,
                    max_per_source: int = MAX_PER_SOURCE, shard_bytes: int = SHARD_BYTES) -> DataFrame:
     """Place every document in a sequence of at most ``capacity`` words.
 
     Words are runs of characters other than ASCII white space.  A longer
     document is cut into pieces of ``capacity`` words, the last of which is
     packed like a short document.  ``cluster`` names a column of duplicate
-    clusters; without it, documents with equal texts form one.  A null source
-    sets no limit.
+    clusters; without it, documents with equal texts form one.  ``groups``, as
+    returned by ``simhash.near_duplicate_groups`` for these documents, makes each
+    near-duplicate group a cluster instead.  A null source sets no limit.
 
     Returns a row for each piece: ``key``, ``piece``, ``first_word``, ``words``,
     ``sequence_id``, ``position`` (words before it in the sequence) and its
     ``text``.  A document without words has one row, with zero words and a null
     sequence.  Repeated rows are packed as often as they occur, apart from each other.
     """
+    if cluster and groups is not None:
+        raise ValueError("give either cluster or groups")
     total = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
     shards = max(1, -(-total // shard_bytes))
     mark = F.col(cluster) if cluster else F.xxhash64(text)
-    rows = docs.select(F.pmod(F.xxhash64(F.lit("shard"), F.col(key), F.col(text)), F.lit(shards)).alias("shard"),
+
+    def shard(key: Column, digest: Column) -> Column:
+        return F.pmod(F.xxhash64(F.lit("shard"), key, digest), F.lit(shards)).alias("shard")
+
+    rows = docs.select(shard(F.col(key), F.xxhash64(text)),
                        F.col(key).alias("key"), F.col(text).alias("text"), F.col(source).cast("string").alias("source"),
                        mark.cast("string").alias("cluster"))
     kind = docs.schema[key].dataType
@@ -121,7 +128,18 @@ def pack_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", sou
                          *(pa.array(c, t) for c, (_, t) in zip(columns, _FIELDS))],
                         names=["key", *(n for n, _ in _FIELDS)])
 
-    packed = rows.groupBy("shard").applyInArrow(
-        pack, f"key {kind.simpleString()}, piece int, first_word bigint, words bigint, sequence_id string, "
+    def pack_apart(group: tuple, table: pa.Table, marks: pa.Table) -> pa.Table:
+        # Equal texts are in one group, so the hash of the text, which is the mark so far, leads to it.
+        group_of = dict(zip(marks["digest"].to_pylist(), marks["root"].to_pylist()))
+        own = pa.array([group_of[d] for d in table["cluster"].to_pylist()], pa.string())
+        return pack(group, table.set_column(table.schema.get_field_index("cluster"), "cluster", own))
+
+    fields = (f"key {kind.simpleString()}, piece int, first_word bigint, words bigint, sequence_id string, "
               "position bigint, text string")
+    if groups is None:
+        packed = rows.groupBy("shard").applyInArrow(pack, fields)
+    else:  # the groups are dealt like the documents, so the texts are shuffled only once
+        marks = groups.select(shard(F.col("doc"), F.col("digest")), F.col("digest").cast("string").alias("digest"),
+                              F.col("root").cast("string").alias("root"))
+        packed = rows.groupBy("shard").cogroup(marks.groupBy("shard")).applyInArrow(pack_apart, fields)
     return packed.withColumnRenamed("key", key)

@@ -43,8 +43,12 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Training sequences: a row for each piece of a document, with its sequence, position and text."""
-    return packing.pack_documents(_table(spark, folder, "documents"))
+    """Training sequences: a row for each piece of a document, with its sequence, position and text.
+
+    No sequence holds two documents of one near-duplicate group.
+    """
+    docs = _table(spark, folder, "documents")
+    return packing.pack_documents(docs, groups=simhash.near_duplicate_groups(docs))
 
 
 def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,9 +5,10 @@ from collections import Counter, defaultdict
 
 import pytest
 import zstandard
+from pyspark.sql import functions as F
 
 import corpus_pipeline
-from fareline.llm import mixing, packing, url_filter, warc
+from fareline.llm import mixing, packing, queries, simhash, url_filter, warc
 from fareline.llm.queries import URL_RULES
 from fareline.session import materialize
 
@@ -50,6 +51,19 @@ def test_best_fit_picks_the_tightest_bin_without_conflict():
     assert max(Counter(b for b, _ in bins).values()) == 2
 
 
+def test_near_copies_never_share_a_sequence(spark, tmp_path):
+    """The near copies are made up for the test; they differ in the last word."""
+    texts = [" ".join(f"w{i}x{k}" for k in range(400)) for i in range(4)]
+    docs = spark.createDataFrame([(10 * i + n, f"{t} end{n}", f"source{n}") for i, t in enumerate(texts) for n in range(3)]
+                                 + [(None, texts[0] + " end0", "other")], "doc_id long, text string, source string")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    groups = {(r["doc"], r["digest"]): r["root"] for r in simhash.near_duplicate_groups(docs).collect()}
+    assert len(set(groups.values())) < len(texts) * 3
+    rows = queries.packed_documents(spark, str(tmp_path)).withColumn("digest", F.xxhash64("text")).collect()
+    placed = Counter((r["sequence_id"], groups[r["doc_id"], r["digest"]]) for r in rows)
+    assert len(rows) == 13 and max(placed.values()) == 1
+
+
 def test_packing_is_a_partition_of_the_words(spark):
     texts = [f"{'w%d ' % i * (i * 7 % 90)}" for i in range(200)] + [None, "", "  \n", "long word " * 300] + ["copy of a text"] * 20
     docs = spark.createDataFrame([(i, t, "hot" if i % 3 else None, 1) for i, t in enumerate(texts)] + [(7, texts[7], "hot", 1)],
