@@ -36,9 +36,13 @@ class LanguageModel:
     log_probability: np.ndarray
 
 
+#: Added to the code points of combining marks, which belong to words but make no word by themselves.
+_MARK = np.uint32(1 << 31)
+
+
 @lru_cache(maxsize=1)
 def _letters() -> np.ndarray:
-    """Lower-case code point of each letter (and combining mark), a space for all else."""
+    """Lower-case code point of each letter, the code point of each combining mark plus ``_MARK``, a space for all else."""
     table = np.full(0x110000, 32, dtype=np.uint32)
     for code in range(0x110000):
         char = chr(code)
@@ -46,7 +50,7 @@ def _letters() -> np.ndarray:
             low = char.lower()
             table[code] = ord(low) if len(low) == 1 else code
         elif code > 0x2FF and unicodedata.category(char)[0] == "M":
-            table[code] = code
+            table[code] = _MARK + code
     return table
 
 
@@ -65,10 +69,12 @@ def _characters(piece: Piece) -> tuple[np.ndarray, np.ndarray]:
     return np.minimum(codes, 0x10FFFF), np.searchsorted(at, piece.bounds)
 
 
-def ngram_buckets(piece: Piece) -> tuple[np.ndarray, np.ndarray]:
-    """Bucket of every n-gram, and the index of the text that it is in."""
+def ngram_buckets(piece: Piece) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Bucket of every n-gram, the index of the text that it is in, and whether each text has a letter."""
     codes, bounds = _characters(piece)
     folded = _letters()[codes]
+    has_letter = np.logical_or.reduceat((folded != 32) & (folded < _MARK), bounds[:-1])
+    # The first character, a space, is in no text: owner[i] has character i + 1, which is never the space before a word.
     owner = np.repeat(np.arange(len(piece.rows)), np.diff(bounds))
     first, second = folded[:-1], folded[1:]
     pairs = np.flatnonzero(second != 32)
@@ -79,7 +85,7 @@ def ngram_buckets(piece: Piece) -> tuple[np.ndarray, np.ndarray]:
                  + folded[triples + 2] * np.uint32(0x165667B1))
         hashes = np.concatenate([two, three])
         hashes = (hashes ^ hashes >> np.uint32(15)) * np.uint32(0x2C1B3C6D)
-    return (hashes >> np.uint32(32 - 15)).astype(np.int64), owner[np.concatenate([pairs, triples])]
+    return (hashes >> np.uint32(32 - 15)).astype(np.int64), owner[np.concatenate([pairs, triples])], has_letter
 
 
 def fit_language_model(labelled: DataFrame, key: str = "doc_id", text: str = "text", language: str = "lang",
@@ -93,7 +99,7 @@ def fit_language_model(labelled: DataFrame, key: str = "doc_id", text: str = "te
             names = np.array(batch.column(0).to_pylist(), dtype=object)
             for group in piece_groups(batch.column(1)):
                 for piece in group:
-                    buckets, owner = ngram_buckets(piece)
+                    buckets, owner, _ = ngram_buckets(piece)
                     own = names[piece.rows]
                     for name in set(own):
                         found = np.bincount(buckets[(own == name)[owner]], minlength=BUCKETS)
@@ -118,9 +124,11 @@ def score_languages(model: LanguageModel, column: pa.Array) -> tuple[np.ndarray,
     """Index of the likeliest language (-1: no letter) and its probability, for each text."""
     size = len(model.languages)
     total, grams = np.zeros((len(column), size)), np.zeros(len(column))
+    lettered = np.zeros(len(column), dtype=bool)
     for group in piece_groups(column):
         for piece in group:
-            buckets, owner = ngram_buckets(piece)
+            buckets, owner, has_letter = ngram_buckets(piece)
+            lettered[piece.rows] |= has_letter
             for k in range(size):
                 total[piece.rows, k] += np.bincount(owner, model.log_probability[buckets, k], len(piece.rows))
             grams[piece.rows] += np.bincount(owner, minlength=len(piece.rows))
@@ -128,8 +136,8 @@ def score_languages(model: LanguageModel, column: pa.Array) -> tuple[np.ndarray,
         return np.full(len(column), -1), np.zeros(len(column))
     some = np.maximum(grams, 1)
     relative = (total - total.max(axis=1, keepdims=True)) * (np.minimum(some, EVIDENCE) / some)[:, None]
-    best = np.where(grams > 0, total.argmax(axis=1), -1)
-    return best, np.where(grams > 0, 1 / np.exp(relative).sum(axis=1), 0.0)
+    best = np.where(lettered, total.argmax(axis=1), -1)
+    return best, np.where(lettered, 1 / np.exp(relative).sum(axis=1), 0.0)
 
 
 def language_of(model: LanguageModel, docs: DataFrame, text: str = "text") -> Column:

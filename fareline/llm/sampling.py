@@ -37,10 +37,12 @@ def _sketches(column: pa.Array) -> np.ndarray:
             if not len(starts):
                 continue
             words = SpanHasher(LOWER[piece.data])(starts, ends)
-            words = np.concatenate([words, words[-1:], words[-1:]])
-            mixed = words[:-2] * np.uint64(3) + words[1:-1] * np.uint64(5) + words[2:] * np.uint64(7)
+            owner = piece.owner(starts)
+            at, last = np.arange(len(words)), np.searchsorted(owner, owner, side="right") - 1  # last word of the same text
+            mixed = (words * np.uint64(3) + words[np.minimum(at + 1, last)] * np.uint64(5)
+                     + words[np.minimum(at + 2, last)] * np.uint64(7))
             mixed = ((mixed ^ (mixed >> np.uint64(31))) * np.uint64(0x94D049BB133111EB) >> np.uint64(2)).astype(np.int64)
-            np.minimum.at(out, piece.rows[piece.owner(starts)], mixed)
+            np.minimum.at(out, piece.rows[owner], mixed)
     return out
 
 

@@ -2,7 +2,7 @@
 
 A column of texts is cut into pieces of about half a megabyte.  In a piece the
 texts lie one after another in a byte array, each followed by a space, with one
-space in front, so no word or n-gram ever spans two documents.  A text longer
+space in front that belongs to none, so no word or n-gram ever spans two documents.  A text longer
 than a piece is spread over several pieces, cut at white space: nothing is
 truncated, and memory does not grow with the length of a text.
 """
@@ -31,7 +31,7 @@ _BASE = 0x9E3779B97F4A7C15 | 1
 
 @dataclass
 class Piece:
-    """Texts of the column's ``rows``; text ``j`` is ``data[bounds[j]:bounds[j + 1]]``, never empty."""
+    """Texts of the column's ``rows``; text ``j`` is ``data[bounds[j]:bounds[j + 1]]``, never empty; bounds[0] is 1."""
 
     rows: np.ndarray
     data: np.ndarray
@@ -58,8 +58,7 @@ def byte_view(column: pa.Array) -> tuple[memoryview, np.ndarray]:
 def make_piece(rows, texts) -> Piece:
     """A piece that holds the given byte strings, one for each row."""
     data = np.frombuffer(b" " + b" ".join(texts) + b" ", dtype=np.uint8)
-    bounds = np.concatenate([[0], np.cumsum([len(t) + 1 for t in texts])]).astype(np.int64)
-    bounds[1:] += 1
+    bounds = np.cumsum([1, *(len(t) + 1 for t in texts)], dtype=np.int64)
     return Piece(np.asarray(rows, dtype=np.int64), data, bounds)
 
 

@@ -5,7 +5,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from fareline.llm import language, quality, queries, toxicity
+from fareline.llm import language, quality, queries, sampling, toxicity
 from fareline.llm.text_batches import PIECE_BYTES, SPACE, SpanHasher, piece_groups, windows, word_spans
 
 #: Made-up texts: null, empty, white space only, no letter, one word, very long.
@@ -60,6 +60,51 @@ def test_language_of_odd_texts(spark, sf001, odd_texts):
     assert found[5]["lang_pred"] == "en" and all(0 <= r["score"] <= 1 for r in rows)
 
 
+#: Made-up texts, with and without letters, that share one batch.
+NEIGHBOURS = ["The house is on the hill", None, "Der Hund liegt unter dem Tisch", "", "123 !!", "la casa de la playa es azul",
+              "\u2764\ufe0f", "\u0301 7", " ", "x", "le chat est sous la table", "a " * 30, None, "Das ist ein Haus"]
+LETTERLESS = {1, 3, 4, 6, 7, 8, 12}
+
+
+def test_scores_do_not_depend_on_neighbours(spark, sf001):
+    docs, labels = (spark.read.parquet(f"{sf001}/{t}.parquet") for t in ("documents", "labels"))
+    known, good = language.fit_language_model(docs), quality.fit_quality_model(docs, labels)
+    together = pa.array(NEIGHBOURS)
+    best, score = language.score_languages(known, together)
+    assert {i for i in range(len(together)) if best[i] == -1} == LETTERLESS
+    single = [language.score_languages(known, together[i:i + 1]) for i in range(len(together))]
+    assert [b[0] for b, _ in single] == best.tolist() and np.allclose([s[0] for _, s in single], score)
+    alone = [quality.score_quality(good, together[i:i + 1], [])[0] for i in range(len(together))]
+    assert np.allclose(alone, quality.score_quality(good, together, []), atol=1e-12)
+    sketches = [sampling._sketches(together[i:i + 1])[0] for i in range(len(together))]
+    assert sketches == sampling._sketches(together).tolist()
+    rows = spark.createDataFrame(list(enumerate(NEIGHBOURS)), "i int, text string").coalesce(1)
+    found = rows.select("i", language.language_of(known, rows).alias("p")).collect()
+    assert {r["i"] for r in found if r["p"]["lang_pred"] == "und"} == LETTERLESS
+
+
+def test_language_scores_equal_plain_naive_bayes(spark):
+    """Log probabilities summed n-gram by n-gram, for made-up texts."""
+    rng = np.random.default_rng(2)
+    odds = np.log(rng.dirichlet(np.ones(language.BUCKETS), 3).T).astype(np.float32)
+    model = language.LanguageModel(["a", "b", "c"], odds)
+    texts = pa.array(["one two", "Uno dos tres", "x"])
+    best, score = language.score_languages(model, texts)
+    for i, text in enumerate(texts.to_pylist()):
+        total, n = np.zeros(3), 0
+        for word in text.lower().split():
+            grams = [(" " + word)[k:k + 2] for k in range(len(word))] + [(" " + word)[k:k + 3] for k in range(len(word) - 1)]
+            for gram in grams:  # the n-gram by itself has one more n-gram only if a space leads it
+                piece = next(next(piece_groups(pa.array([gram.strip()]))))
+                buckets = language.ngram_buckets(piece)[0]
+                sizes = [2] * len(gram.strip()) + [3] * (len(gram.strip()) - 1)
+                wanted = [b for k, (b, size) in enumerate(zip(buckets, sizes)) if size == len(gram)]
+                total, n = total + odds[wanted[0 if gram[0] == " " else -1]], n + 1
+        assert best[i] == total.argmax()
+        shares = np.exp((total - total.max()) * min(n, language.EVIDENCE) / n)
+        assert score[i] == pytest.approx(1 / shares.sum(), rel=1e-4)
+
+
 def test_language_without_training_rows(spark, odd_texts):
     empty = odd_texts.select("doc_id", "text", F.lit(None).cast("string").alias("lang"))
     model = language.fit_language_model(empty)
