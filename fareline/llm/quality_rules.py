@@ -6,6 +6,9 @@ abstains.  Expectation-maximisation over all texts estimates how often each rule
 votes either way on good and on poor texts, without any label, and these accuracies
 turn the votes on a text into the probability that it is good.
 
+A rule is assumed to be right at least half of the time that it votes, so that the
+two classes keep their meaning, and an abstention tells nothing.
+
 Texts with equal votes are alike to the model, so the steps run on a table with one
 row for each combination of votes, which does not grow with the texts.  All of it is
 built-in DataFrame functions.
@@ -14,6 +17,7 @@ built-in DataFrame functions.
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import dataclass
 from math import log
 
 from pyspark.ml.feature import NGram
@@ -26,8 +30,11 @@ from fareline.session import materialize
 MIN_WORDS, MAX_REPEAT_PERCENT, WINDOW_WORDS = 10, 20, 5
 #: Least probability of being good with which a text is kept.
 MIN_GOOD = 0.5
-#: Steps at most, and the change of all vote rates below which they end.
-MAX_STEPS, TOLERANCE = 60, 1e-4
+#: Steps at most, and the change of all estimates below which they end.
+MAX_STEPS, TOLERANCE = 100, 1e-4
+#: Bounds of a rule's accuracy, and of the share of good texts.
+LEAST_ACCURACY, MOST_ACCURACY = 0.5, 0.99
+LEAST_SHARE, MOST_SHARE = 0.01, 0.99
 
 WORD, NO_SPACE = r"[^\x20\x09-\x0D]+", r"[^\x20\x09-\x0D]"
 
@@ -70,5 +77,91 @@ def text_statistics(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     counts = {
         "n_words": F.size("parts"), "word_chars": F.length(F.array_join("parts", "")), "n_symbols": number(r"[#*$%&|<>]"),
         "n_dup_lines": repeated_lines(F.col("text")), "n_repeat_words": repeated_words(F.col("windows")),
-        "n_upper": number(r"\p{Lu}"), "n_stops": number(r"[.!?]"), "n_kinds": F.size(F.array_distinct("parts"))}
+        "n_letters": number(r"\p{L}"), "n_upper": number(r"\p{Lu}"), "n_stops": number(r"[.!?]")}
     return own.select(F.col("key").alias(key), *[c.cast("long").alias(n) for n, c in counts.items()])
+
+
+def _share(part: str, whole: str, good: tuple[int, int], poor: tuple[int, int]) -> Column:
+    """Vote of a rule: 1 if ``part`` is within the ``good`` percentages of ``whole``, -1 outside the ``poor`` ones, else 0."""
+    percent, of = 100 * F.col(part), F.col(whole)
+    return F.when((percent >= good[0] * of) & (percent <= good[1] * of), 1).when(
+        (percent < poor[0] * of) | (percent > poor[1] * of), -1).otherwise(0)
+
+
+#: The rules, by name, as votes on the columns of :func:`text_statistics`.
+RULES = {
+    "symbols": _share("n_symbols", "n_words", (0, 1), (0, 10)),
+    "repeats": _share("n_repeat_words", "n_words", (0, 5), (0, 10)),
+    "capitals": _share("n_upper", "word_chars", (0, 10), (0, 30)),
+    "sentences": _share("n_stops", "n_words", (2, 25), (1, 50)),
+    "letters": _share("n_letters", "word_chars", (95, 100), (90, 100)),
+}
+
+
+@dataclass(frozen=True)
+class VoteModel:
+    """Share of good texts, and how often each rule is right when it votes on a good and on a poor text."""
+
+    good_share: float
+    on_good: dict[str, float]
+    on_poor: dict[str, float]
+
+    def probability(self) -> Column:
+        """Probability that a text with these votes (columns named as the rules) is good."""
+        odds = F.lit(log(self.good_share / (1 - self.good_share)))
+        for name in self.on_good:
+            good, poor = self.on_good[name], self.on_poor[name]
+            odds += F.when(F.col(name) == 1, log(good / (1 - poor))).when(F.col(name) == -1, log((1 - good) / poor)).otherwise(0.0)
+        return 1 / (1 + F.exp(-odds))
+
+    def distance(self, other: VoteModel) -> float:
+        return max(abs(self.good_share - other.good_share), *(abs(mine[n] - theirs[n]) for n in self.on_good for mine, theirs in (
+            (self.on_good, other.on_good), (self.on_poor, other.on_poor))))
+
+
+def _estimated(votes: DataFrame, names: list[str], good: Column) -> VoteModel:
+    """The model that fits best if each combination of votes is good with probability ``good``."""
+    poor = 1 - good
+    total = lambda weight, where: F.coalesce(F.sum(F.when(where, weight * F.col("texts"))), F.lit(0.0))
+    sums = [total(good, F.lit(True)).alias("good"), total(poor, F.lit(True)).alias("poor")]
+    for n in names:
+        sums += [total(good, F.col(n) == 1).alias(f"{n}_good_right"), total(good, F.col(n) != 0).alias(f"{n}_good"),
+                 total(poor, F.col(n) == -1).alias(f"{n}_poor_right"), total(poor, F.col(n) != 0).alias(f"{n}_poor")]
+    found = votes.agg(*sums).first()
+    # One imagined text more on either side keeps the estimates defined without any texts.
+    rate = lambda part, whole: (part + 1) / (whole + 2)
+    right = lambda n, kind: min(max(rate(found[f"{n}_{kind}_right"], found[f"{n}_{kind}"]), LEAST_ACCURACY), MOST_ACCURACY)
+    share = rate(found["good"], found["good"] + found["poor"])
+    return VoteModel(min(max(share, LEAST_SHARE), MOST_SHARE), {n: right(n, "good") for n in names}, {n: right(n, "poor") for n in names})
+
+
+def fit_vote_model(votes: DataFrame, names: list[str]) -> VoteModel:
+    """Estimate the accuracy of each rule from its votes (1, -1 or 0) on all texts.
+
+    The first step trusts the plain filter, which takes a text for poor if any rule votes so.
+    """
+    votes = materialize(votes.groupBy(*names).agg(F.count(F.lit(1)).alias("texts")).coalesce(1), "votes")
+    rejected = F.least(*[F.col(n) for n in names], F.lit(1)) == -1
+    model = _estimated(votes, names, F.when(rejected, 0.1).otherwise(0.9))
+    for _ in range(MAX_STEPS):
+        last, model = model, _estimated(votes, names, model.probability())
+        if model.distance(last) < TOLERANCE:
+            break
+    return model
+
+
+def judge_quality(docs: DataFrame, rules: dict[str, Column] | None = None, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """Statistics, votes, probability of being good and verdict (``kept``) of every text.
+
+    Texts of fewer than ``MIN_WORDS`` words or with too many repeated words fail the
+    base check (``base_failed``), take no part in the estimates and are not kept.  A null
+    text counts as an empty one.  Every row is judged by itself, so repeated rows and null
+    keys stay; equal texts get equal verdicts; other columns of ``docs`` play no role.
+    """
+    rules = RULES if rules is None else rules
+    failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
+    judged = materialize(text_statistics(docs, key, text), "text-statistics").select(
+        "*", failed.alias("base_failed"), *[vote.alias(name) for name, vote in rules.items()])
+    model = fit_vote_model(judged.where(~F.col("base_failed")), list(rules))
+    return judged.withColumn("good", model.probability()).withColumn(
+        "kept", ~F.col("base_failed") & (F.col("good") >= MIN_GOOD))

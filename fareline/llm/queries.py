@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fareline.llm import language, mixing, packing, quality, simhash, top_k, toxicity, url_filter, vector_dedup, warc
+from fareline.llm import (language, mixing, packing, quality, quality_rules, simhash, top_k, toxicity, url_filter,
+                          vector_dedup, warc)
 from fareline.session import scratch_dir
 
 #: Hosts and path prefixes on which the URL filter decides.
@@ -96,3 +97,9 @@ def mixed_amounts(spark: SparkSession, folder: str) -> DataFrame:
     """Words that the mix of all sources takes of every document."""
     return mixing.mix_sources(_table(spark, folder, "documents"))[1].select(
         "doc_id", "size", "source_size", "target", "taken")
+
+
+def rule_judged_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Statistics of every document, and whether the votes of all quality rules together keep it."""
+    return quality_rules.judge_quality(_table(spark, folder, "documents")).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
