@@ -81,20 +81,29 @@ def text_statistics(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     return own.select(F.col("key").alias(key), *[c.cast("long").alias(n) for n, c in counts.items()])
 
 
-def _share(part: str, whole: str, good: tuple[int, int], poor: tuple[int, int]) -> Column:
-    """Vote of a rule: 1 if ``part`` is within the ``good`` percentages of ``whole``, -1 outside the ``poor`` ones, else 0."""
-    percent, of = 100 * F.col(part), F.col(whole)
-    return F.when((percent >= good[0] * of) & (percent <= good[1] * of), 1).when(
-        (percent < poor[0] * of) | (percent > poor[1] * of), -1).otherwise(0)
+@dataclass(frozen=True)
+class Rule:
+    """Votes on ``part`` as a percentage of ``whole``: good within one range, poor outside the other, else an abstention."""
+
+    part: str
+    whole: str
+    good: tuple[int, int]
+    poor: tuple[int, int]
+
+    def vote(self) -> Column:
+        """1, -1 or 0."""
+        percent, of = 100 * F.col(self.part), F.col(self.whole)
+        return F.when((percent >= self.good[0] * of) & (percent <= self.good[1] * of), 1).when(
+            (percent < self.poor[0] * of) | (percent > self.poor[1] * of), -1).otherwise(0)
 
 
-#: The rules, by name, as votes on the columns of :func:`text_statistics`.
+#: The rules, by name, on the columns of :func:`text_statistics`.
 RULES = {
-    "symbols": _share("n_symbols", "n_words", (0, 1), (0, 10)),
-    "repeats": _share("n_repeat_words", "n_words", (0, 5), (0, 10)),
-    "capitals": _share("n_upper", "word_chars", (0, 10), (0, 30)),
-    "sentences": _share("n_stops", "n_words", (2, 25), (1, 50)),
-    "letters": _share("n_letters", "word_chars", (95, 100), (90, 100)),
+    "symbols": Rule("n_symbols", "n_words", good=(0, 1), poor=(0, 10)),
+    "repeats": Rule("n_repeat_words", "n_words", good=(0, 5), poor=(0, 10)),
+    "capitals": Rule("n_upper", "word_chars", good=(0, 10), poor=(0, 30)),
+    "sentences": Rule("n_stops", "n_words", good=(2, 25), poor=(1, 50)),
+    "letters": Rule("n_letters", "word_chars", good=(95, 100), poor=(90, 100)),
 }
 
 
@@ -150,7 +159,7 @@ def fit_vote_model(votes: DataFrame, names: list[str]) -> VoteModel:
     return model
 
 
-def judge_quality(docs: DataFrame, rules: dict[str, Column] | None = None, key: str = "doc_id", text: str = "text") -> DataFrame:
+def judge_quality(docs: DataFrame, rules: dict[str, Rule] = RULES, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Statistics, votes, probability of being good and verdict (``kept``) of every text.
 
     Texts of fewer than ``MIN_WORDS`` words or with too many repeated words fail the
@@ -158,10 +167,9 @@ def judge_quality(docs: DataFrame, rules: dict[str, Column] | None = None, key:
     text counts as an empty one.  Every row is judged by itself, so repeated rows and null
     keys stay; equal texts get equal verdicts; other columns of ``docs`` play no role.
     """
-    rules = RULES if rules is None else rules
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
     judged = materialize(text_statistics(docs, key, text), "text-statistics").select(
-        "*", failed.alias("base_failed"), *[vote.alias(name) for name, vote in rules.items()])
+        "*", failed.alias("base_failed"), *[rule.vote().alias(name) for name, rule in rules.items()])
     model = fit_vote_model(judged.where(~F.col("base_failed")), list(rules))
     return judged.withColumn("good", model.probability()).withColumn(
         "kept", ~F.col("base_failed") & (F.col("good") >= MIN_GOOD))
