@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fareline.llm import (language, mixing, packing, quality, quality_rules, simhash, top_k, toxicity, url_filter,
-                          vector_dedup, warc)
+from fareline.llm import (hard_negatives, language, mixing, packing, quality, quality_rules, simhash, top_k, toxicity,
+                          url_filter, vector_dedup, warc)
 from fareline.session import scratch_dir
 
 #: Hosts and path prefixes on which the URL filter decides.
@@ -99,6 +99,16 @@ def mixed_amounts(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", "size", "source_size", "target", "taken")
 
 
+def mined_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """The three hardest negatives for each of the five positives of every fiftieth embedding.
+
+    Every seventh embedding counts under the next label, so that the labels are not those the vectors were made from.
+    """
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives.hard_negatives(_table(spark, folder, "embeddings").withColumn("label", label),
+                                         F.col("vec_id") % 50 == 0, positives=5, negatives=3)
+
+
 def rule_judged_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Statistics of every document, and whether the votes of all quality rules together keep it."""
     return quality_rules.judge_quality(_table(spark, folder, "documents")).select(
