@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fareline.llm import (hard_negatives, language, mixing, packing, quality, quality_rules, simhash, top_k, toxicity,
-                          url_filter, vector_dedup, warc)
+from fareline.llm import (collocations, hard_negatives, language, mixing, packing, quality, quality_rules, simhash, top_k,
+                          toxicity, url_filter, vector_dedup, warc)
 from fareline.session import scratch_dir
 
 #: Hosts and path prefixes on which the URL filter decides.
@@ -109,6 +109,11 @@ def mined_negatives(spark: SparkSession, folder: str) -> DataFrame:
                                          F.col("vec_id") % 50 == 0, positives=5, negatives=3)
 
 
+def mined_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 strongest collocations of each language."""
+    return collocations.collocations(_table(spark, folder, "documents"), top=2000)
+
+
 def rule_judged_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Statistics of every document, and whether the votes of all quality rules together keep it."""
     return quality_rules.judge_quality(_table(spark, folder, "documents")).select(
