@@ -33,7 +33,7 @@ CONTAINED_PERCENT = 50
 #: Pairs grown at first, as a multiple of the phrases wanted, and by how much the frontier then moves on.
 FIRST_FRONTIER, NEXT_FRONTIER = 4, 8
 #: Text that is counted at once, and bits of a bitmap (as a power of two) and of each of its rows.
-SLICE_BYTES, BITMAP_POWER, ROW_BITS = 8 << 20, 25, 1 << 15
+SLICE_BYTES, BITMAP_POWER, ROW_BITS = 2 << 20, 25, 1 << 15
 
 #: Class of every byte: 1 separates words, 2 also ends a run of words.
 BREAKS = np.zeros(256, dtype=np.uint8)
