@@ -12,6 +12,9 @@ violation in the table.  What holds in the sample is then checked on all rows,
 in bulk: for fixed-width right sides, one grouping-sets job per batch of left
 sides compares each right side's minimum and maximum within every group; for
 other right sides, the classes with and without them are counted.
+
+Left sides of more than two columns are far too many to try one by one; they are
+found by what pairs of rows agree on (see :mod:`fareline.operators.agreement`).
 """
 
 from __future__ import annotations
@@ -23,6 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from fareline.operators.agreement import minimal_dependencies
 from fareline.session import materialize
 
 #: Column sets counted per grouping-sets job.
@@ -163,7 +167,8 @@ def check_by_extremes(df: DataFrame, candidates: Sequence[tuple], batch: int = D
             lhs = ids[row["_gid"]]
             for rhs in by_lhs[lhs]:
                 out[(lhs, rhs)] = (row[rhs] or 0) == 0
-    return {(l, r): out[(_ordered(columns, l), r)] for l, r in candidates}
+    # A table without rows has no groups, and nothing that could refute a dependency.
+    return {(l, r): out.get((_ordered(columns, l), r), True) for l, r in candidates}
 
 
 def _evaluate(df: DataFrame, candidates: Sequence[tuple], batch: int) -> dict:
@@ -225,23 +230,45 @@ def _holds(counts, lhs, rhs, columns):
     return counts[_ordered(columns, lhs)] == counts[_ordered(columns, lhs + (rhs,))]
 
 
+def _classify_larger(df: DataFrame, key: str | None, exclude_rhs: Sequence[str], max_lhs: int) -> DataFrame:
+    """:func:`classify_dependencies` for left sides of up to ``max_lhs`` columns, with minimal pruning."""
+    right_sides = [c for c in df.columns if c not in set(exclude_rhs)]
+    smallest: dict = {}
+    for lhs, rhs in minimal_dependencies(df, right_sides, check_by_extremes, max_lhs)[0]:
+        smallest.setdefault(rhs, []).append(set(lhs))
+
+    def status(lhs: tuple, rhs: str) -> str:
+        if len(lhs) > 1 and key is not None and key.lower() in (c.lower() for c in lhs):
+            return "trivial"
+        holding = [s for s in smallest.get(rhs, []) if s <= set(lhs)]
+        return "pruned" if any(len(s) < len(lhs) for s in holding) else "valid" if holding else "invalid"
+
+    rows = [(list(lhs), rhs, status(lhs, rhs)) for lhs, rhs in _candidates(df.columns, set(exclude_rhs), max_lhs)]
+    return df.sparkSession.createDataFrame(rows, STATUS_SCHEMA)
+
+
 def classify_dependencies(df: DataFrame, key: str | None = None, exclude_rhs: Sequence[str] = (),
                           pruning: str = "minimal", batch: int = DEFAULT_BATCH,
-                          screen_rows: int = SCREEN_ROWS, seed: int = 11) -> DataFrame:
-    """(lhs, rhs, status) for every candidate with a one- or two-column left side.
+                          screen_rows: int = SCREEN_ROWS, seed: int = 11, max_lhs: int = 2) -> DataFrame:
+    """(lhs, rhs, status) for every candidate with a left side of one to ``max_lhs`` columns.
 
     Status, first match wins: ``trivial`` for a pair containing ``key``
     (matched ignoring case); ``pruned`` for a pair one of whose columns alone
     determines the right side; ``valid`` when the dependency holds on all
     rows; else ``invalid``.  With ``pruning="negative"`` a pair is pruned when
-    either single column fails instead.
+    either single column fails instead.  What is said of pairs holds for larger left
+    sides and all their parts, which know minimal pruning only.
     """
+    if max_lhs > 2:
+        if pruning != "minimal":
+            raise ValueError("left sides of more than two columns are pruned only by what holds")
+        return _classify_larger(df, key, exclude_rhs, max_lhs)
     spark = df.sparkSession
     columns = df.columns
     key_col = None
     if key is not None:
         key_col = next((c for c in columns if c.lower() == key.lower()), None)
-    cands = _candidates(columns, set(exclude_rhs), 2)
+    cands = _candidates(columns, set(exclude_rhs), max_lhs)
     total = df.count()
     sample = materialize(df.sample(False, min(1.0, screen_rows / max(total, 1)), seed), "fd-screen")
     unique = _unique_columns(df, sample, total, batch)
@@ -278,12 +305,26 @@ def classify_dependencies(df: DataFrame, key: str | None = None, exclude_rhs: Se
 
 
 def discover_dependencies(df: DataFrame, key: str | None = None, exclude_rhs: Sequence[str] = (),
-                          batch: int = DEFAULT_BATCH) -> DataFrame:
-    """(lhs, rhs): minimal dependencies with one or two left columns that hold on all rows."""
-    classified = classify_dependencies(df, key, exclude_rhs, "minimal", batch)
+                          batch: int = DEFAULT_BATCH, max_lhs: int | None = 2) -> DataFrame:
+    """(lhs, rhs): minimal dependencies with one to ``max_lhs`` left columns (None: any number) that hold on all rows."""
+    if max_lhs is None or max_lhs > 2:
+        right_sides = [c for c in df.columns if c not in set(exclude_rhs)]
+        return _listed(df, minimal_dependencies(df, right_sides, check_by_extremes, max_lhs)[0])
+    classified = classify_dependencies(df, key, exclude_rhs, "minimal", batch, max_lhs=max_lhs)
     return classified.filter(F.col("status") == "valid").select("lhs", "rhs")
 
 
+def _listed(df: DataFrame, dependencies: Sequence[tuple]) -> DataFrame:
+    return df.sparkSession.createDataFrame([(list(lhs), rhs) for lhs, rhs in dependencies], "lhs array<string>, rhs string")
+
+
+def normal_form_violations(df: DataFrame, exclude_rhs: Sequence[str] = (), max_lhs: int | None = None) -> DataFrame:
+    """(lhs, rhs): minimal dependencies whose left side is no key, which keep a table out of Boyce-Codd normal form."""
+    right_sides = [c for c in df.columns if c not in set(exclude_rhs)]
+    found, keys = minimal_dependencies(df, right_sides, check_by_extremes, max_lhs)
+    return _listed(df, [(lhs, rhs) for lhs, rhs in found if not any(set(key) <= set(lhs) for key in keys)])
+
+
 def holding_dependencies(df: DataFrame, exclude_rhs: Sequence[str] = (), batch: int = DEFAULT_BATCH) -> DataFrame:
     """(lhs, rhs): every candidate with one or two left columns that holds, minimal or not."""
     columns = df.columns

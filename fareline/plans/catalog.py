@@ -20,6 +20,7 @@ from fareline.operators import rules as Ru
 from fareline.operators import cleaning as Cl
 from fareline.operators import dependencies as Fd
 from fareline.operators import documents as Doc
+from fareline.operators import fleet as Fl
 from fareline.operators import ingest as ingest_ops
 from fareline.operators import integrity as I
 from fareline.operators import reports as Rep
@@ -165,6 +166,28 @@ def fare_distribution(spark: SparkSession, root: str) -> DataFrame:
     return Rep.fare_distribution(build_star(spark, root, numbered=False))
 
 
+def revenue_per_taxi_hour(spark: SparkSession, root: str) -> DataFrame:
+    return Fl.revenue_per_taxi_hour(build_star(spark, root, numbered=False))
+
+
+def zones_short_together(spark: SparkSession, root: str, max_size: int = 3, min_support: float = 0.03) -> DataFrame:
+    return Fl.zones_short_together(build_star(spark, root, numbered=False), max_size, min_support)
+
+
+def _rides(star) -> DataFrame:
+    """Pickup, dropoff and place of every ride, those metered twice only once."""
+    return Cl.drop_double_metered(star.keyed)
+
+
+def fleet_in_use(spark: SparkSession, root: str) -> DataFrame:
+    return Fl.fleet_in_use(_rides(build_star(spark, root, numbered=False)))
+
+
+def shareable_rides(spark: SparkSession, root: str, minutes: int = 5) -> DataFrame:
+    star = build_star(spark, root, numbered=False)
+    return Fl.shareable_rides(star, _rides(star), minutes)
+
+
 # --- reports on deliveries -------------------------------------------------------
 
 
@@ -409,6 +432,11 @@ def discover_dependencies(spark: SparkSession, root: str) -> DataFrame:
     return Fd.discover_dependencies(_stored_trip(spark, root), "id", S.FD_EXCLUDED_RHS)
 
 
+def normal_form_report(spark: SparkSession, root: str, max_lhs: int | None = None) -> DataFrame:
+    """Minimal dependencies, of any size, of the trip table whose left side is no key."""
+    return Fd.normal_form_violations(build_star(spark, root).trip, S.FD_EXCLUDED_RHS, max_lhs)
+
+
 def dependency_slice(spark: SparkSession, root: str, limit: int = 1000, offset: int = 0) -> DataFrame:
     """Minimal dependencies on a key-ordered slice of the trip table."""
     sliced = materialize(Fd.key_ordered_slice(build_star(spark, root).trip, "id", limit, offset), "trip-slice")

@@ -8,6 +8,7 @@ from itertools import combinations
 import pytest
 
 from fareline import schema as S
+from fareline.operators import agreement
 from fareline.operators import dependencies as D
 from fareline.operators import dependencies_sql as Q
 from fareline.plans import catalog
@@ -93,6 +94,48 @@ def test_classification_equals_brute_force(spark):
     assert got[(("p", "q"), "r")] == "valid"
 
 
+@pytest.mark.parametrize("share,sample", [(0.02, 3000), (0.9, 12), (0.9, 3000)])
+def test_left_sides_of_any_size_equal_brute_force(spark, monkeypatch, share, sample):
+    """Rows are dealt by columns, grouped, or both; a small sample leaves more to refute on all rows."""
+    monkeypatch.setattr(agreement, "MAX_SHARE", share)
+    monkeypatch.setattr(agreement, "SAMPLE_ROWS", sample)
+    rng = random.Random(8)
+    rows = []
+    for i in range(90):
+        a, b, c, d = (rng.choice([None, 0, 1, 2]) for _ in range(4))
+        e = None if a is None or b is None else (a + b + (c or 0)) % 3  # on a, b and c
+        rows.append((i if i else None, a, b, c, d, e, str(((a or 0) + (d or 0)) % 2), "k"))
+    rows += [(*rows[5][:1], *rows[7][1:])]
+    cols = ["id", "a", "b", "c", "d", "e", "f.g", "k"]
+    df = spark.createDataFrame(rows, "id int, a int, b int, c int, d int, e int, `f.g` string, k string")
+    for max_lhs in (3, 4, None):
+        minimal, keys = set(), []
+        for size in range(1, (max_lhs or len(cols)) + 1):
+            for lhs in combinations(cols, size):
+                if len({tuple(r[cols.index(c)] for c in lhs) for r in rows}) == len(rows):
+                    keys.append(set(lhs))
+                minimal |= {(lhs, rhs) for rhs in set(cols) - set(lhs) - {"d"} if brute_holds(rows, cols, lhs, rhs)
+                            and not any((part, rhs) in minimal for n in range(1, size) for part in combinations(lhs, n))}
+        assert as_set(D.discover_dependencies(df, None, ["d"], max_lhs=max_lhs)) == minimal
+        outside = {(lhs, rhs) for lhs, rhs in minimal if not any(key <= set(lhs) for key in keys)}
+        assert as_set(D.normal_form_violations(df, ["d"], max_lhs)) == outside
+
+
+def test_larger_left_sides_are_classified_like_pairs(spark):
+    df = spark.createDataFrame(FIXTURE, FIXTURE_SCHEMA)
+    status = {(tuple(r.lhs), r.rhs): r.status for r in D.classify_dependencies(df, key="ID", max_lhs=3).collect()}
+    pairs = {(tuple(r.lhs), r.rhs): r.status for r in D.classify_dependencies(df, key="ID").collect()}
+    assert {c: s for c, s in status.items() if len(c[0]) < 3} == pairs
+    assert status[("a", "b", "c"), "n"] == "pruned" and status[("id", "a", "b"), "c"] == "trivial"
+    assert status[("a", "k", "n"), "b"] == "invalid"
+
+
+def test_tables_with_one_row_or_none(spark):
+    df = spark.createDataFrame([(1, "x", None)], "a int, b string, c int")
+    assert len(as_set(D.discover_dependencies(df, max_lhs=3))) == 6
+    assert as_set(D.normal_form_violations(df)) == set() == as_set(D.normal_form_violations(df.limit(0)))
+
+
 def test_partition_counts_treat_null_as_value(spark):
     df = spark.createDataFrame([(1, None), (2, None), (3, "x")], "a int, b string")
     counts = {tuple(r.columns): r.n_classes for r in D.partition_counts(df).collect()}

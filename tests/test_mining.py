@@ -64,6 +64,44 @@ def test_frequent_itemsets_equal_brute_force(spark):
     assert got == brute_force(baskets, 25, max_size=2)
 
 
+def test_size_limit_spares_the_large_itemsets_of_wide_baskets(spark):
+    wide = [f"i{j:02}" for j in range(60)]  # 2**60 itemsets are as frequent as the single items
+    baskets = [wide] * 30 + [wide[:5] + ["x"]] * 10 + [[], ["x"]]
+    df = baskets_frame(spark, baskets)
+    got = mined(M.frequent_itemsets(df, 30, max_size=3))
+    assert len(got) == 60 + 60 * 59 // 2 + 60 * 59 * 58 // 6
+    assert got == brute_force(baskets, 30, max_size=3)
+    assert mined(M.frequent_itemsets(df, 30, max_size=0)) == {}
+
+
+def test_candidates_are_counted_in_passes_without_a_hot_key(spark, monkeypatch):
+    from fareline.operators import bitmaps
+
+    monkeypatch.setattr(bitmaps, "CANDIDATES_PER_PASS", 20)
+    monkeypatch.setattr(M, "CANDIDATE_KEY_ROWS", 3)
+    baskets = [["all", f"i{n % 13}", f"i{n % 7}", f"i{n % 5}"] for n in range(500)]
+    df = baskets_frame(spark, baskets)
+    single = spark.createDataFrame([([i],) for i in ["all", *(f"i{n}" for n in range(13)), "never"]], "items array<string>")
+    candidates = M.candidate_itemsets(single, 2)
+    assert sorted(tuple(r["items"]) for r in candidates.collect()) == sorted(combinations(sorted(r["items"][0] for r in single.collect()), 2))
+    want = {c: n for c, n in brute_force(baskets, 60, 2).items() if len(c) == 2}
+    counted = M.count_itemsets(df, candidates, 60)
+    assert mined(counted) == want and ("all", "i0") in want
+    # Only counts are shuffled: no task has to take all baskets that hold a common item.
+    assert "Join" not in counted._jdf.queryExecution().executedPlan().toString()
+
+
+def test_levels_and_supports_of_the_trip_itemsets(spark, sf0001):
+    baskets = [r["items"] for r in catalog.trip_baskets(spark, sf0001).collect()]
+    want = brute_force(baskets, S.DEFAULT_MIN_COUNT)
+    assert want and {r["k"]: r["n"] for r in catalog.itemset_levels(spark, sf0001).collect()} == Counter(map(len, want))
+    support = {tuple(r["items"]): (r["freq"], r["support"]) for r in catalog.itemset_support(spark, sf0001).collect()}
+    assert support == {c: (n, n / len(baskets)) for c, n in want.items()}
+    rows = sum(map(len, baskets))
+    support = {tuple(r["items"]): (r["freq"], r["support"]) for r in catalog.item_row_support(spark, sf0001).collect()}
+    assert support == {c: (n, n / rows) for c, n in want.items() if len(c) <= 4}
+
+
 def test_fixture_itemsets_and_splits(spark):
     baskets = [["a", "b", "c"]] * 7 + [["d"]] * 93
     itemsets = M.frequent_itemsets(baskets_frame(spark, baskets), 7)
