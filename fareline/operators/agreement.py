@@ -8,15 +8,16 @@ are a new pair to learn from; when there are no more, exactly the minimal
 dependencies are left.
 
 For a check, rows are dealt by two of the columns of X, so rows that are equal on X
-meet in one task, and many left sides share one shuffle.  Left sides without two
-columns that deal the rows evenly are checked by grouping instead.  Only column
-sets, as bit masks, reach Spark's driver.
+meet in one task, and many left sides share one shuffle.  Where no two columns of X
+deal the rows evenly, each task compares the rows that it has, and then only one row
+of each group and task is sent on.  Only column sets, as bit masks, reach Spark's
+driver.
 """
 
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from itertools import combinations
 
 import numpy as np
@@ -48,6 +49,15 @@ def _sample_agreement(rows: np.ndarray) -> np.ndarray:
     return np.unique(np.concatenate([np.zeros(1, dtype=np.int64), *parts]))
 
 
+def _group_keys(rows: np.ndarray, left: int) -> np.ndarray:
+    key = np.zeros(len(rows), dtype=np.uint64)
+    for column in range(rows.shape[1]):
+        if left >> column & 1:
+            key = (key ^ rows[:, column].view(np.uint64)) * np.uint64(0x9E3779B97F4A7C15)
+            key ^= key >> np.uint64(29)
+    return key.view(np.int64)
+
+
 def group_agreement(rows: np.ndarray, left_sides: Sequence[int]) -> np.ndarray:
     """Masks of neighbouring rows in the groups that are equal on each of the ``left_sides``.
 
@@ -55,30 +65,13 @@ def group_agreement(rows: np.ndarray, left_sides: Sequence[int]) -> np.ndarray:
     """
     found = [np.zeros(0, dtype=np.int64)]
     for left in left_sides:
-        key = np.zeros(len(rows), dtype=np.uint64)
-        for column in range(rows.shape[1]):
-            if left >> column & 1:
-                key = (key ^ rows[:, column].view(np.uint64)) * np.uint64(0x9E3779B97F4A7C15)
-                key ^= key >> np.uint64(29)
+        key = _group_keys(rows, left)
         order = np.argsort(key, kind="stable")
         same = np.flatnonzero(key[order[1:]] == key[order[:-1]])
         found.append(np.unique(_agreement(rows[order[same]], rows[order[same + 1]])))
     return np.unique(np.concatenate(found))
 
 
-def _smallest(masks: np.ndarray) -> np.ndarray:
-    """The masks that contain no other one."""
-    masks, kept = np.unique(masks), np.zeros(0, dtype=np.int64)
-    sizes = np.bitwise_count(masks)
-    for size in np.unique(sizes):
-        own = masks[sizes == size]
-        inside = np.zeros(len(own), dtype=bool)
-        for small in kept:
-            inside |= own & small == small
-        kept = np.concatenate([kept, own[~inside]])
-    return kept
-
-
 def open_left_sides(agreement: np.ndarray, columns: int, right: int, max_lhs: int) -> np.ndarray:
     """Masks of the smallest left sides that no pair of rows refutes for column ``right``."""
     refuting = agreement[agreement >> right & 1 == 0]
@@ -88,26 +81,24 @@ def open_left_sides(agreement: np.ndarray, columns: int, right: int, max_lhs: in
         refuted = found & ~mask == 0
         if refuted.any():
             outside = np.array([1 << c for c in range(columns) if c != right and not mask >> c & 1], dtype=np.int64)
-            larger = (found[refuted][:, None] | outside).ravel()
-            found = _smallest(np.concatenate([found[~refuted], larger[np.bitwise_count(larger) <= max_lhs]]))
+            larger = np.unique(found[refuted][:, None] | outside)
+            larger, kept = larger[np.bitwise_count(larger) <= max_lhs], found[~refuted]
+            # The larger ones never contain each other, since no refuted one contained another.
+            found = np.concatenate([kept, larger[~(larger[:, None] & kept == kept).any(axis=1)]])
     return found
 
 
 def _dealt_by(sample: np.ndarray, left_sides: set[int]) -> dict[tuple[int, ...], list[int]]:
-    """Left sides by the columns that deal their rows; few choices serve many left sides."""
-    if not len(sample):
-        return {}
+    """Left sides by the columns that deal their rows evenly; under no column those that have none."""
     even = [dealt for size in (1, 2) for dealt in combinations(range(sample.shape[1]), size)
-            if max(Counter(map(tuple, sample[:, dealt].tolist())).values()) <= MAX_SHARE * len(sample)]
-    inside = lambda dealt, left: all(left >> c & 1 for c in dealt)
+            if len(sample) and max(Counter(map(tuple, sample[:, dealt].tolist())).values()) <= MAX_SHARE * len(sample)]
     out, rest = {}, set(left_sides)
-    while rest and even:
-        best = max(even, key=lambda dealt: sum(inside(dealt, left) for left in rest))
-        own = sorted(left for left in rest if inside(best, left))
-        if not own:
-            break
-        out[best] = own
-        rest -= set(own)
+    within = lambda dealt: [left for left in rest if all(left >> c & 1 for c in dealt)]
+    while rest:
+        # The columns that serve most of the rest come first, so that few shuffles do.
+        best = max([*even, ()], key=lambda dealt: (len(within(dealt)) if dealt else 0.5))
+        out[best] = sorted(within(best))
+        rest -= set(out[best])
     return out
 
 
@@ -117,7 +108,7 @@ def _matrix(batches: Iterator[pa.RecordBatch] | list[pa.RecordBatch], width: int
 
 
 def _searched(coded: DataFrame, dealt: tuple[int, ...], left_sides: list[int]) -> np.ndarray:
-    """What rows that are equal on one of the ``left_sides`` agree on, over all rows."""
+    """What rows that are equal on one of the ``left_sides`` agree on, over all rows, dealt by columns of each of these."""
     width = len(coded.columns)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -127,13 +118,39 @@ def _searched(coded: DataFrame, dealt: tuple[int, ...], left_sides: list[int]) -
     return np.asarray(masks.toArrow()["mask"])
 
 
-def minimal_dependencies(df: DataFrame, right_sides: Sequence[str], holds: Callable[[DataFrame, list[tuple]], dict],
-                         max_lhs: int | None = None, seed: int = 11) -> tuple[list[tuple], list[tuple]]:
+def _searched_in_place(coded: DataFrame, left_sides: list[int]) -> np.ndarray:
+    """As :func:`_searched`, for left sides on which very many rows can be equal."""
+    columns = coded.columns
+    width = len(columns)
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = _matrix(batches, width)
+        masks = group_agreement(rows, left_sides)
+        yield batch(masks, np.zeros(len(masks), dtype=np.int64), np.zeros((len(masks), width), dtype=np.int64))
+        for left in left_sides:
+            keys, first = np.unique(_group_keys(rows, left), return_index=True)
+            yield batch(keys, np.full(len(keys), left), rows[first])
+
+    def batch(number: np.ndarray, left: np.ndarray, rows: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([*map(pa.array, (number, left, *rows.T.copy()))], ["number", "left", *columns])
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = _matrix(batches, width + 1)
+        for left in np.unique(rows[:, 0]):
+            masks = group_agreement(rows[rows[:, 0] == left, 1:], [int(left)])
+            yield pa.RecordBatch.from_arrays([pa.array(masks)], ["mask"])
+
+    # A row with a left side stands for its group in a task; one without holds a mask.
+    found = materialize(coded.mapInArrow(search, ", ".join(f"{c} bigint" for c in ["number", "left", *columns])), "agreement")
+    between = found.where("left <> 0").repartition("left", "number").select("left", *columns).mapInArrow(compare, "mask bigint")
+    return np.asarray(found.where("left = 0").select(F.col("number").alias("mask")).unionAll(between).distinct().toArrow()["mask"])
+
+
+def minimal_dependencies(df: DataFrame, right_sides: Sequence[str], max_lhs: int | None = None, seed: int = 11) -> tuple[list[tuple], list[tuple]]:
     """Every minimal dependency of a right side on one to ``max_lhs`` columns, and every minimal key of that size.
 
     Dependencies are (left side, right side), keys are left sides; all name columns in
-    table order.  Null equals null.  ``holds`` decides by grouping which of the given
-    (left side, right side) hold; it serves left sides that no two columns deal evenly.
+    table order.  Null equals null.
     """
     names = df.columns
     width, max_lhs = len(names), len(names) if max_lhs is None else max_lhs
@@ -148,23 +165,15 @@ def minimal_dependencies(df: DataFrame, right_sides: Sequence[str], holds: Calla
     agreement = _sample_agreement(sample)
 
     rights = [*map(names.index, right_sides), width]
-    refuted: dict[int, set[int]] = {right: set() for right in rights}
-    searched, settled = set(), set()
+    searched: set[int] = set()
     while True:
-        found = {right: open_left_sides(np.unique(np.concatenate([agreement, np.array(sorted(refuted[right]), dtype=np.int64)])),
-                                        width, right, max_lhs).tolist() for right in rights}
-        todo = {(left, right) for right, own in found.items() for left in own if left not in searched} - settled
+        found = {right: open_left_sides(agreement, width, right, max_lhs).tolist() for right in rights}
+        todo = {left for own in found.values() for left in own} - searched
         if not todo:
             break
-        for dealt, left_sides in _dealt_by(sample[:, :width], {left for left, _ in todo}).items():
-            agreement = np.union1d(agreement, _searched(coded, dealt, left_sides))
-            searched |= set(left_sides)
-        rest = [c for c in todo if c[0] not in searched]
-        code_names = lambda left: tuple(f"c{i}" for i in range(width) if left >> i & 1)
-        answers = holds(coded, [(code_names(left), f"c{right}") for left, right in rest]) if rest else {}
-        for left, right in rest:
-            if not answers[code_names(left), f"c{right}"]:
-                refuted[right].add(left)
-        settled |= set(rest)
+        for dealt, left_sides in _dealt_by(sample[:, :width], todo).items():
+            search = _searched(coded, dealt, left_sides) if dealt else _searched_in_place(coded, left_sides)
+            agreement = np.union1d(agreement, search)
+        searched |= todo
     named = lambda left: tuple(n for i, n in enumerate(names) if left >> i & 1)
     return [(named(left), names[right]) for right in rights[:-1] for left in found[right]], [named(left) for left in found[width]]

@@ -167,8 +167,7 @@ def check_by_extremes(df: DataFrame, candidates: Sequence[tuple], batch: int = D
             lhs = ids[row["_gid"]]
             for rhs in by_lhs[lhs]:
                 out[(lhs, rhs)] = (row[rhs] or 0) == 0
-    # A table without rows has no groups, and nothing that could refute a dependency.
-    return {(l, r): out.get((_ordered(columns, l), r), True) for l, r in candidates}
+    return {(l, r): out[(_ordered(columns, l), r)] for l, r in candidates}
 
 
 def _evaluate(df: DataFrame, candidates: Sequence[tuple], batch: int) -> dict:
@@ -234,7 +233,7 @@ def _classify_larger(df: DataFrame, key: str | None, exclude_rhs: Sequence[str],
     """:func:`classify_dependencies` for left sides of up to ``max_lhs`` columns, with minimal pruning."""
     right_sides = [c for c in df.columns if c not in set(exclude_rhs)]
     smallest: dict = {}
-    for lhs, rhs in minimal_dependencies(df, right_sides, check_by_extremes, max_lhs)[0]:
+    for lhs, rhs in minimal_dependencies(df, right_sides, max_lhs)[0]:
         smallest.setdefault(rhs, []).append(set(lhs))
 
     def status(lhs: tuple, rhs: str) -> str:
@@ -309,7 +308,7 @@ def discover_dependencies(df: DataFrame, key: str | None = None, exclude_rhs: Se
     """(lhs, rhs): minimal dependencies with one to ``max_lhs`` left columns (None: any number) that hold on all rows."""
     if max_lhs is None or max_lhs > 2:
         right_sides = [c for c in df.columns if c not in set(exclude_rhs)]
-        return _listed(df, minimal_dependencies(df, right_sides, check_by_extremes, max_lhs)[0])
+        return _listed(df, minimal_dependencies(df, right_sides, max_lhs)[0])
     classified = classify_dependencies(df, key, exclude_rhs, "minimal", batch, max_lhs=max_lhs)
     return classified.filter(F.col("status") == "valid").select("lhs", "rhs")
 
@@ -321,7 +320,7 @@ def _listed(df: DataFrame, dependencies: Sequence[tuple]) -> DataFrame:
 def normal_form_violations(df: DataFrame, exclude_rhs: Sequence[str] = (), max_lhs: int | None = None) -> DataFrame:
     """(lhs, rhs): minimal dependencies whose left side is no key, which keep a table out of Boyce-Codd normal form."""
     right_sides = [c for c in df.columns if c not in set(exclude_rhs)]
-    found, keys = minimal_dependencies(df, right_sides, check_by_extremes, max_lhs)
+    found, keys = minimal_dependencies(df, right_sides, max_lhs)
     return _listed(df, [(lhs, rhs) for lhs, rhs in found if not any(set(key) <= set(lhs) for key in keys)])
 
 

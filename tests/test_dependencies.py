@@ -96,7 +96,7 @@ def test_classification_equals_brute_force(spark):
 
 @pytest.mark.parametrize("share,sample", [(0.02, 3000), (0.9, 12), (0.9, 3000)])
 def test_left_sides_of_any_size_equal_brute_force(spark, monkeypatch, share, sample):
-    """Rows are dealt by columns, grouped, or both; a small sample leaves more to refute on all rows."""
+    """Rows are dealt by columns or compared in place; a small sample leaves more to refute on all rows."""
     monkeypatch.setattr(agreement, "MAX_SHARE", share)
     monkeypatch.setattr(agreement, "SAMPLE_ROWS", sample)
     rng = random.Random(8)
@@ -107,7 +107,7 @@ def test_left_sides_of_any_size_equal_brute_force(spark, monkeypatch, share, sam
         rows.append((i if i else None, a, b, c, d, e, str(((a or 0) + (d or 0)) % 2), "k"))
     rows += [(*rows[5][:1], *rows[7][1:])]
     cols = ["id", "a", "b", "c", "d", "e", "f.g", "k"]
-    df = spark.createDataFrame(rows, "id int, a int, b int, c int, d int, e int, `f.g` string, k string")
+    df = spark.createDataFrame(rows, "id int, a int, b int, c int, d int, e int, `f.g` string, k string").repartition(3)
     for max_lhs in (3, 4, None):
         minimal, keys = set(), []
         for size in range(1, (max_lhs or len(cols)) + 1):
