@@ -11,7 +11,7 @@ with no join between the facts.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -138,12 +138,15 @@ def clean_star(star):
     return star
 
 
-def _deleted(rule: str, before: DataFrame, after: DataFrame) -> int:
-    if rule == "inverted_times":
-        return before.filter(F.coalesce(inverted_time_condition(), F.lit(False))).count()
-    if rule == "invalid_trips":
-        return before.filter(F.coalesce(invalid_trip_condition(), F.lit(False))).count()
-    return before.count() - after.count()
+#: Conditions of the rules on facts, whose deletions are counted while the rows are written.
+FACT_CONDITIONS = {"inverted_times": inverted_time_condition, "invalid_trips": invalid_trip_condition}
+
+
+def _store_cleaned(before: DataFrame, rule: str, path: str) -> int:
+    """Write what ``rule`` keeps of a fact table and return how many rows it deleted, in one pass."""
+    seen, condition = Observation(), F.coalesce(FACT_CONDITIONS[rule](), F.lit(False))
+    before.observe(seen, F.count_if(condition).alias("deleted")).where(~condition).write.mode("overwrite").parquet(path)
+    return seen.get["deleted"]
 
 
 def clean_with_audit(star, out_root: str | None = None):
@@ -160,19 +163,20 @@ def clean_with_audit(star, out_root: str | None = None):
         before = getattr(star, table)
         star = apply_rule(star, rule)
         after = getattr(star, table)
-        if out_root is not None:
-            # One folder per rule: a table is never overwritten while it is read.
-            path = f"{out_root.rstrip('/')}/{table}_after_{rule}"
-            after.write.mode("overwrite").parquet(path)
-            after = spark.read.parquet(path)
-            if table == "location":
-                star = star.replace(location=after)
-            elif star.aligned:
+        # One folder per rule: a table is never overwritten while it is read.
+        path = None if out_root is None else f"{out_root.rstrip('/')}/{table}_after_{rule}"
+        if path is None:
+            deleted = before.count() - after.count()
+        elif rule in FACT_CONDITIONS:
+            deleted = _store_cleaned(before, rule, path)
+            if star.aligned:
                 star = star.replace(keyed=None, trip=star.trip, trip_time=star.trip_time, trip_ok=None, time_ok=None)
-                star = star.replace(**{"trip" if table == "trip" else "trip_time": after})
-            else:
-                star = star.replace(**{table: after})
-        rows.append((rule, table, _deleted(rule, before, after)))
+            star = star.replace(**{table: spark.read.parquet(path)})
+        else:
+            after.write.mode("overwrite").parquet(path)
+            star = star.replace(location=spark.read.parquet(path))
+            deleted = before.count() - star.location.count()
+        rows.append((rule, table, deleted))
     rows.append(("total", None, sum(r[2] for r in rows)))
     return star, spark.createDataFrame(rows, AUDIT_SCHEMA)
 

@@ -75,7 +75,7 @@ def assign_trip_ids(spark: SparkSession, root: str) -> DataFrame:
 def ingest_trips(spark: SparkSession, root: str) -> DataFrame:
     """The trip fact table built from both delivery formats; all six star tables are stored."""
     out = scratch_dir(spark, "star")
-    write_star(build_star(spark, root), out)
+    write_star(build_star(spark, root, stored=True), out)
     return read_star(spark, out).trip
 
 
@@ -259,15 +259,15 @@ def check_foreign_keys(spark: SparkSession, root: str) -> DataFrame:
     return I.check_foreign_keys(I.star_tables(build_star(spark, root, stored=True)))
 
 
-def cleaned_star(spark: SparkSession, root: str, numbered: bool = True):
+def cleaned_star(spark: SparkSession, root: str, numbered: bool = True, stored: bool = False):
     """The star after the four cleaning rules and the location cascade."""
-    return Cl.cascade_deletes(Cl.clean_star(build_star(spark, root, numbered)))
+    return Cl.cascade_deletes(Cl.clean_star(build_star(spark, root, numbered, stored)))
 
 
 def cascade_deletes(spark: SparkSession, root: str) -> DataFrame:
     """Cleaned trips whose location references all resolve; the cascaded tables are stored."""
     out = scratch_dir(spark, "cascaded")
-    write_star(cleaned_star(spark, root), out)
+    write_star(cleaned_star(spark, root, stored=True), out)
     return read_star(spark, out).trip
 
 
@@ -309,20 +309,20 @@ def frequent_items(spark: SparkSession, root: str, min_count: int = S.DEFAULT_MI
     return M.frequent_items(_baskets(spark, root), min_count)
 
 
-def _level(spark: SparkSession, root: str, k: int, min_count: int) -> DataFrame:
-    itemsets = M.frequent_itemsets(_baskets(spark, root), min_count, max_size=k)
-    return itemsets.filter(itemsets.k == k).select("items", "freq")
+def _candidates(baskets: DataFrame, k: int, min_count: int) -> DataFrame:
+    before = M.itemsets_up_to(baskets, min_count, k - 1)
+    return M.candidate_itemsets(materialize(before.where(before.k == k - 1), "itemset-level"), k)
 
 
 def candidate_itemsets(spark: SparkSession, root: str, k: int = 2, min_count: int = S.DEFAULT_MIN_COUNT) -> DataFrame:
     """Size-k candidates joined from the frequent (k-1)-itemsets."""
-    return M.candidate_itemsets(_level(spark, root, k - 1, min_count), k).distinct()
+    return _candidates(materialize(_baskets(spark, root), "baskets"), k, min_count).distinct()
 
 
 def count_itemsets(spark: SparkSession, root: str, k: int = 2, min_count: int = S.DEFAULT_MIN_COUNT) -> DataFrame:
     """Size-k candidates contained in at least ``min_count`` baskets, with their counts."""
-    cands = M.candidate_itemsets(_level(spark, root, k - 1, min_count), k)
-    return M.count_itemsets(_baskets(spark, root), cands, min_count)
+    baskets = materialize(_baskets(spark, root), "baskets")
+    return M.count_itemsets(baskets, _candidates(baskets, k, min_count), min_count)
 
 
 def frequent_itemsets(spark: SparkSession, root: str, min_count: int = S.DEFAULT_MIN_COUNT) -> DataFrame:
@@ -385,7 +385,7 @@ def format_rules(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_frequent_itemsets(spark: SparkSession, root: str, min_support: float = 0.03) -> DataFrame:
     """Frequent itemsets with estimated support at a relative threshold."""
-    return M.approx_frequent_itemsets(_baskets(spark, root), min_support)
+    return M.approx_frequent_itemsets(materialize(_baskets(spark, root), "baskets"), min_support)
 
 
 # --- functional dependencies -----------------------------------------------------
@@ -393,8 +393,7 @@ def approx_frequent_itemsets(spark: SparkSession, root: str, min_support: float
 
 def _stored_trip(spark: SparkSession, root: str) -> DataFrame:
     """The trip table, materialized once for the many counting jobs that read it."""
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return materialize(build_star(spark, root).trip.repartition(parts), "trip")
+    return materialize(build_star(spark, root).trip, "trip")
 
 
 def partition_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -451,9 +450,9 @@ def sampled_dependencies(spark: SparkSession, root: str, n: int = 1000) -> DataF
 
 def dependency_report(spark: SparkSession, root: str) -> DataFrame:
     """Dependency lines for the five keyed star tables; valid and pruned lists written as text."""
-    star = build_star(spark, root)
+    star = build_star(spark, root, stored=True)
     tables = {
-        "trip": (_stored_trip(spark, root), "id"),
+        "trip": (star.trip, "id"),
         "location": (star.location, "id"),
         "ratecode": (star.ratecode, "id"),
         "payment": (star.payment, "id"),
@@ -497,7 +496,7 @@ def find_documents(spark: SparkSession, root: str, zones=None, start: str = "202
 
 def export_star_csv(spark: SparkSession, root: str) -> DataFrame:
     """Export the star as headed CSV folders (trip in whole-number form); returns the trip rows read back."""
-    star = build_star(spark, root)
+    star = build_star(spark, root, stored=True)
     out = scratch_dir(spark, "star-csv")
     paths = Csv.export_star_csv(
         {"trip": star.trip, "trip_time": star.trip_time, "location": star.location, "ratecode": star.ratecode,
@@ -517,7 +516,7 @@ def load_typed_csv(spark: SparkSession, root: str) -> DataFrame:
 
 def write_clustered_trips(spark: SparkSession, root: str) -> DataFrame:
     """Store both facts bucketed by trip id (trip_time also partitioned by month); returns stored trips."""
-    star = build_star(spark, root)
+    star = build_star(spark, root, stored=True)
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     out = scratch_dir(spark, "clustered")
     run = out.rsplit("-", 1)[-1]  # names of its own, so that no other run replaces the tables
@@ -525,6 +524,13 @@ def write_clustered_trips(spark: SparkSession, root: str) -> DataFrame:
     return spark.table(f"trip_{run}")
 
 
+def write_trips_for_lookup(spark: SparkSession, root: str) -> DataFrame:
+    """Store trips so that a filter on one code or zone reads few files; returns how many trips each such filter reads."""
+    trip, out = build_star(spark, root, stored=True).trip, scratch_dir(spark, "trips-for-lookup")
+    Tb.write_for_lookup(trip, out, Tb.LOOKUP_COLUMNS)
+    return Tb.rows_read_by_value(spark.read.parquet(out), Tb.LOOKUP_COLUMNS)
+
+
 def upsert_delivery_file(spark: SparkSession, root: str) -> DataFrame:
     """Store all delivered rows but one file's, then merge every delivered row in by key, twice."""
     kept = R.complete_rows(spark, *_paths(root))
@@ -559,4 +565,4 @@ def trip_rule_mining(spark: SparkSession, root: str) -> DataFrame:
 
 def zone_payment_patterns(spark: SparkSession, root: str) -> DataFrame:
     """Rules among named zones, payment type, distance and time-of-day factors."""
-    return Jobs.zone_payment_patterns(build_star(spark, root))
+    return Jobs.zone_payment_patterns(build_star(spark, root, numbered=False))

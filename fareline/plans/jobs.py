@@ -140,7 +140,7 @@ def zone_payment_patterns(star, min_support: float = 0.03, min_confidence: float
     """Association rules (sizes 2..``max_size``) among zones, payment, distance and time factors."""
     from fractions import Fraction
 
-    baskets = zone_payment_baskets(star)
+    baskets = materialize(zone_payment_baskets(star).select("items"), "zone-payment-baskets")
     n = baskets.count()
     min_count = max(1, math.ceil(min_support * n - 1e-9))
     itemsets = M.frequent_itemsets(baskets, min_count, max_size=max_size)

@@ -39,15 +39,21 @@ def read_zone_lookup(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).select("LocationID", "Borough", "Zone")
 
 
-def read_zone_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Zone list delivered as a headed CSV file, with ``N/A`` read as NULL."""
-    return (
-        spark.read.option("header", True)
-        .option("nullValue", ZONE_PLACEHOLDER)
-        .schema("LocationID int, Borough string, Zone string, service_zone string")
-        .csv(path)
-        .select("LocationID", "Borough", "Zone")
-    )
+def load_zone_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Location dimension from the headed CSV file in which the zone list is published.
+
+    Columns are found by name, in any order.  A borough or zone that is empty or ``N/A``
+    becomes NULL; other text is kept as it is, line breaks included.  A missing column
+    or an id that is no whole number is an error.
+    """
+    rows = spark.read.options(header=True, multiLine=True, quote='"', escape='"').csv(path)
+    missing = {"LocationID", "Borough", "Zone"} - set(rows.columns)
+    if missing:
+        raise ValueError(f"the zone list lacks {', '.join(sorted(missing))}")
+    number = F.when(F.col("LocationID").rlike(r"^[+-]?[0-9]+$"), F.col("LocationID"))
+    wrong = F.raise_error(F.concat(F.lit("no whole number as zone id: "), F.coalesce("LocationID", F.lit("(empty)"))))
+    filled = lambda name: F.when(F.col(name) != "", F.col(name)).alias(name)
+    return load_locations(rows.select(F.coalesce(number, wrong.cast("string")).alias("LocationID"), filled("Borough"), filled("Zone")))
 
 
 def code_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
