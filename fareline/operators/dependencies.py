@@ -44,6 +44,10 @@ STATUS_SCHEMA = T.StructType(
 )
 
 
+#: Key ranges counted at once to find a position, and rows that one task may sort for it.
+SLICE_RANGES, SLICE_TOP_ROWS = 64, 100_000
+
+
 def _ordered(columns: Sequence[str], subset: Iterable[str]) -> tuple[str, ...]:
     wanted = set(subset)
     return tuple(c for c in columns if c in wanted)
@@ -334,12 +338,44 @@ def holding_dependencies(df: DataFrame, exclude_rhs: Sequence[str] = (), batch:
     return df.sparkSession.createDataFrame(rows, "lhs array<string>, rhs string")
 
 
-def key_ordered_slice(df: DataFrame, key: str, limit: int = 1000, offset: int = 0) -> DataFrame:
+def _key_at(df: DataFrame, key: str, position: int, top_rows: int):
+    """The key at a 0-based position in ``key`` order; None behind the last row.
+
+    Quantiles cut the keys into ranges and the rows before each cut are counted.  The
+    one range that holds the position is cut again, until a task can sort what is left.
+    """
+    keys, span = df.select(F.col(key).alias("k")).where("k is not null"), None
+    while position >= top_rows:
+        found = keys.agg(F.percentile_approx("k", [i / SLICE_RANGES for i in range(SLICE_RANGES)])).first()[0]
+        cuts = sorted(set(found or []))
+        before = keys.agg(F.count(F.lit(1)), *[F.count_if(F.col("k") < F.lit(cut)) for cut in cuts]).first()
+        if position >= before[0]:
+            return None
+        last = max(i for i in range(len(cuts)) if before[i + 1] <= position)
+        if span == (span := cuts[last:last + 2]):
+            raise ValueError(f"{key} repeats too often to order rows by it")
+        position -= before[last + 1]
+        keys = keys.where(F.col("k") >= F.lit(cuts[last]))
+        if last + 1 < len(cuts):
+            keys = keys.where(F.col("k") < F.lit(cuts[last + 1]))
+    row = keys.orderBy("k").limit(position + 1).orderBy("k").offset(position).first()
+    return None if row is None else row[0]
+
+
+def key_ordered_slice(df: DataFrame, key: str, limit: int = 1000, offset: int = 0, top_rows: int = SLICE_TOP_ROWS) -> DataFrame:
     """Rows at positions ``offset`` .. ``offset + limit - 1`` in ``key`` order.
 
-    Planned as a top-k: each task keeps only ``offset + limit`` rows.
+    A slice near the start is a top-k of at most ``top_rows`` rows.  For any other one,
+    the keys at its two ends are looked up, which needs a unique numeric key that is never
+    null; the slice is then a filter, so no task gets more of it than it reads.  ``df`` is
+    read several times for that, so it should be stored.
     """
-    return df.orderBy(F.col(key).asc()).limit(offset + limit).orderBy(F.col(key).asc()).offset(offset)
+    if offset + limit <= top_rows:
+        return df.orderBy(F.col(key).asc()).limit(offset + limit).orderBy(F.col(key).asc()).offset(offset)
+    first, behind = (_key_at(df, key, position, top_rows) for position in (offset, offset + limit))
+    if first is None or limit < 1:
+        return df.limit(0)
+    return df.where((F.col(key) >= F.lit(first)) & (F.lit(True) if behind is None else F.col(key) < F.lit(behind)))
 
 
 def uniform_sample(df: DataFrame, n: int = 1000, seed: int = 5) -> DataFrame:

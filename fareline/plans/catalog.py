@@ -438,7 +438,7 @@ def normal_form_report(spark: SparkSession, root: str, max_lhs: int | None = Non
 
 def dependency_slice(spark: SparkSession, root: str, limit: int = 1000, offset: int = 0) -> DataFrame:
     """Minimal dependencies on a key-ordered slice of the trip table."""
-    sliced = materialize(Fd.key_ordered_slice(build_star(spark, root).trip, "id", limit, offset), "trip-slice")
+    sliced = materialize(Fd.key_ordered_slice(build_star(spark, root, stored=offset > 0).trip, "id", limit, offset), "trip-slice")
     return Fd.discover_dependencies(sliced, "id", S.FD_EXCLUDED_RHS)
 
 
@@ -491,6 +491,14 @@ def find_documents(spark: SparkSession, root: str, zones=None, start: str = "202
     return Doc.find_documents(Doc.trip_documents(build_star(spark, root)), zones, start, end)
 
 
+def find_stored_documents(spark: SparkSession, root: str, start: str = "2023-01-01", end: str = "2023-07-01") -> DataFrame:
+    """Documents picked up at an airport within [start, end), found in a stored table that many searches can share."""
+    star, out = build_star(spark, root), scratch_dir(spark, "document-table")
+    Doc.write_document_table(Doc.trip_documents(star), out)
+    airports = spark.read.parquet(R.table_path(root, "zone_lookup")).where("service_zone = 'Airports'").select("Zone")
+    return Doc.search_document_table(spark.read.parquet(out), star.location, [r[0] for r in airports.distinct().collect()], start, end)
+
+
 # --- storage: CSV export and load, clustered layout, keyed merge ----------------
 
 

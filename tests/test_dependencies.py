@@ -157,6 +157,19 @@ def test_key_ordered_slice_and_sample(spark):
     assert D.uniform_sample(df, 100).count() == 50
 
 
+@pytest.mark.parametrize("offset,limit", [(0, 30), (995, 3), (4321, 1234), (9990, 50), (10000, 5), (3, 0), (0, 20000)])
+def test_slices_far_into_the_table(spark, offset, limit):
+    keys = sorted(i * i % 1_000_003 - 500 for i in range(1, 10001))
+    df = spark.createDataFrame([(k, -k) for k in keys], "key long, other long").repartition(7)
+    sliced = D.key_ordered_slice(df, "key", limit, offset, top_rows=20)
+    assert sorted(tuple(r) for r in sliced.collect()) == [(k, -k) for k in keys[offset:offset + limit]]
+
+
+def test_far_slice_needs_a_unique_key(spark):
+    with pytest.raises(ValueError, match="repeats"):
+        D.key_ordered_slice(spark.range(1000).selectExpr("1 as key"), "key", 10, 500, top_rows=20)
+
+
 def test_sampled_screen_keeps_every_true_dependency(spark, sf0001):
     trip = catalog.build_star(spark, sf0001).trip
     full = as_set(D.holding_dependencies(trip, ["mtatax", "improvementsurcharge"]))

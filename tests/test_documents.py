@@ -41,3 +41,18 @@ def test_find_documents_laws(spark, sf0001):
     assert ids <= {r.trip_id for r in wide.collect()}
     as_frame = spark.createDataFrame([(z,) for z in zones], "zone string")
     assert ids == {r.trip_id for r in Doc.find_documents(docs, as_frame, "2023-03-01", "2023-06-01").collect()}
+
+
+def test_stored_table_is_searched_in_few_folders(spark, sf0001, scratch):
+    star = catalog.build_star(spark, sf0001, stored=True)
+    docs = Doc.trip_documents(star)
+    Doc.write_document_table(docs, f"{scratch}/table")
+    table = spark.read.parquet(f"{scratch}/table")
+    nowhere = [r.zone for r in star.location.where("borough is null and zone is not null").collect()]
+    for zones, start, end in [(["JFK Airport", "no such zone", "JFK Airport"], "2023-03-05 10:00:00", "2023-06-01"),
+                              (nowhere + ["Newark Airport"], "2022-12-01", "2024-01-01"), ([], "2023-01-01", "2024-01-01")]:
+        found = Doc.search_document_table(table, star.location, zones, start, end)
+        assert normalized(found.collect()) == normalized(Doc.find_documents(docs, zones, start, end).collect())
+        if zones:
+            plan = found._jdf.queryExecution().executedPlan().toString()
+            assert "dynamicpruning" in plan.lower() and "PartitionFilters: [isnotnull(pickup_month" in plan
