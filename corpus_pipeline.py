@@ -5,6 +5,10 @@ before it kept, and returns the columns of ``documents`` (the last one returns
 the packed pieces).  ``run`` writes each result as Parquet in the shared
 checkpoint folder before the next stage reads it, so a lost executor costs at
 most the work of one stage.
+
+Documents may have further columns of any name, which every stage but the last
+keeps as they are.  Documents with a null text have no language and go first.  An
+empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -22,17 +26,16 @@ MIN_LANGUAGE_SCORE, MIN_QUALITY = 0.5, 0.5
 def identify_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents without a recognizable language: null texts, texts without letters, or an unsure prediction."""
     model = language.fit_language_model(docs)
-    known = docs.withColumn("_language", language.language_of(model, docs))
-    return known.where((F.col("_language.lang_pred") != language.UNDETERMINED)
-                       & (F.col("_language.score") >= MIN_LANGUAGE_SCORE)).select(*docs.columns)
+    sure = lambda found: (found["lang_pred"] != language.UNDETERMINED) & (found["score"] >= MIN_LANGUAGE_SCORE)
+    # Named once, so that each text is predicted once.
+    return docs.where(F.exists(F.array(language.language_of(model, docs)), sure))
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that the quality classifier, fitted on the labels of ``folder``, rejects."""
     labels = spark.read.parquet(f"{folder}/labels.parquet")
     model = quality.fit_quality_model(docs, labels, metadata=("n_chars",))
-    scored = docs.withColumn("_quality", quality.quality_of(model, docs, metadata=("n_chars",)))
-    return scored.where(F.col("_quality") >= MIN_QUALITY).select(*docs.columns)
+    return docs.where(quality.quality_of(model, docs, metadata=("n_chars",)) >= MIN_QUALITY)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -185,3 +185,22 @@ def test_pipeline_stages(spark, sf0001):
         unstored = stage(spark, unstored, sf0001)
     assert materialize(unstored).count() == docs.count()
     assert corpus_pipeline.run(spark, sf0001).count() > 0
+
+
+def test_pipeline_keeps_columns_of_any_name(spark, sf0001):
+    docs = spark.read.parquet(f"{sf0001}/documents.parquet")
+    own = {name: F.concat(F.lit(name), "doc_id") for name in ("a.b", "_language", "_quality", "words", "size", "sequence_id")}
+    docs = docs.withColumns(own).unionAll(docs.limit(50).withColumns(own).withColumn("text", F.lit(None).cast("string")))
+    given = docs
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        docs = materialize(stage(spark, docs, sf0001))
+        assert docs.columns == given.columns and docs.where("text is null").isEmpty()
+        assert not docs.isEmpty() and docs.distinct().exceptAll(given.distinct()).isEmpty()
+    assert not corpus_pipeline.pack_sequences(spark, docs, sf0001).isEmpty()
+
+
+def test_pipeline_of_no_documents(spark, sf0001):
+    docs = spark.read.parquet(f"{sf0001}/documents.parquet").limit(0)
+    for _, stage in corpus_pipeline.STAGES:
+        docs = materialize(stage(spark, docs, sf0001))
+        assert docs.isEmpty()
