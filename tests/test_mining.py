@@ -7,10 +7,12 @@ from decimal import Decimal
 from fractions import Fraction
 from itertools import combinations
 
+import numpy as np
 import pytest
 
 from fareline.functions.columns import bin_column
 from fareline.operators import baskets_sql as Q
+from fareline.operators.growth import grow
 from fareline.operators import itemsets as M
 from fareline.operators import rules as R
 from fareline.plans import catalog
@@ -170,3 +172,10 @@ def test_rule_set_fixture(spark):
         want2.add(f"[{a}] -> [{b}]")
         want2.add(f"[{b}] -> [{a}]")
     assert {r.line for r in lines if r.k == 2} == want2
+
+
+def test_equal_baskets_are_counted_once():
+    # Rows (0 1 2) and (1 2), of which the first occurs a million times.
+    parts = grow(np.array([0, 1, 2, 1, 2]), np.array([3, 3, 3, 5, 5]), np.array([10**6] * 3 + [1] * 2), 10**6, 2)
+    got = {tuple(s): n for sets, total in parts for s, n in zip(sets.tolist(), total.tolist())}
+    assert got == {(0,): 10**6, (1,): 10**6 + 1, (2,): 10**6 + 1, (0, 1): 10**6, (0, 2): 10**6, (1, 2): 10**6 + 1}
