@@ -129,6 +129,23 @@ def test_splits_keep_items_with_commas_and_arrows(spark):
         assert sorted(s.antecedent + s.consequent) == ["a,b", "c", "x->y"]
 
 
+def test_splits_find_the_counts_of_their_antecedents_without_a_join(spark, monkeypatch):
+    from fareline.operators import part_counts
+
+    monkeypatch.setattr(part_counts, "GROUP_PARTS", 5)
+    baskets = [["all", f"x{n % 3}", f"y{n % 4}", f"z{n % 5}", f"w{n % 2}"] for n in range(120)] + [["all"]] * 9
+    itemsets = M.frequent_itemsets(baskets_frame(spark, baskets), 2)
+    want = brute_force(baskets, 2)
+    splits = R.rule_splits(itemsets, with_counts=True)
+    got = {(tuple(r.antecedent), tuple(r.consequent)): (r.k, r.freq, r.antecedent_freq) for r in splits.collect()}
+    assert got == {(a, tuple(sorted(set(c) - set(a)))): (len(c), n, want[a]) for c, n in want.items()
+                   for size in range(1, len(c)) for a in combinations(c, size)}
+    assert splits.count() == len(got) == R.rule_splits(itemsets).count()
+    # The splits are made after the last shuffle.
+    plan = R.score_rules(splits, itemsets, 129)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("low_mask") < plan.index("FlatMapGroupsInArrow") and "Join LeftOuter" not in plan
+
+
 def test_bin_edges(spark):
     tips = [Decimal("-1"), Decimal("0"), Decimal("49.99"), Decimal("50"), Decimal("100"), None]
     df = spark.createDataFrame([(t,) for t in tips], "tip decimal(12,2)")
