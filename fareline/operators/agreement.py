@@ -3,9 +3,9 @@
 Two rows that agree on all of X but differ on A refute X -> A, and with it every
 dependency of A on a part of X.  So a few telling pairs settle most of the lattice
 of column sets.  The search starts with all pairs of a small sample.  The smallest
-left sides that those leave open are then checked on all rows.  Rows that refute one
-are a new pair to learn from; when there are no more, exactly the minimal
-dependencies are left.
+left sides that those leave open are then checked on a larger sample, and what that
+leaves open on all rows.  Rows that refute one are a new pair to learn from; when there
+are no more, exactly the minimal dependencies are left.
 
 For a check, rows are dealt by two of the columns of X, so rows that are equal on X
 meet in one task, and many left sides share one shuffle.  Where no two columns of X
@@ -22,13 +22,18 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from fareline.session import materialize
 
 #: Rows, about, whose pairs are all compared at first.
 SAMPLE_ROWS = 3000
+#: Rows, about, on which left sides are checked before all rows are dealt.
+SCREEN_ROWS = 200_000
+#: Stands for null among the codes of a column.
+NULL_CODE = -0x5851F42D4C957F2D
 #: Largest share of the rows that may be equal on the columns by which rows are dealt.
 MAX_SHARE = 0.02
 #: Most columns: each is a bit of a mask.
@@ -53,7 +58,9 @@ def _group_keys(rows: np.ndarray, left: int) -> np.ndarray:
     key = np.zeros(len(rows), dtype=np.uint64)
     for column in range(rows.shape[1]):
         if left >> column & 1:
-            key = (key ^ rows[:, column].view(np.uint64)) * np.uint64(0x9E3779B97F4A7C15)
+            # Codes can be small numbers, so they are mixed before they meet those of other columns.
+            code = np.ascontiguousarray(rows[:, column]).view(np.uint64) * np.uint64(0xD6E8FEB86659FD93)
+            key = (key ^ code ^ code >> np.uint64(32)) * np.uint64(0x9E3779B97F4A7C15)
             key ^= key >> np.uint64(29)
     return key.view(np.int64)
 
@@ -146,6 +153,18 @@ def _searched_in_place(coded: DataFrame, left_sides: list[int]) -> np.ndarray:
     return np.asarray(found.where("left = 0").select(F.col("number").alias("mask")).unionAll(between).distinct().toArrow()["mask"])
 
 
+def _code(name: str, dtype: T.DataType) -> Column:
+    """A number for each value of a column: the value itself where it is one, since that packs well, or else its hash."""
+    value = F.col(f"`{name}`")
+    if isinstance(dtype, T.DecimalType) and dtype.precision <= 18:
+        number = (value * F.lit(10 ** dtype.scale).cast("decimal(19,0)")).cast("long")
+    elif isinstance(dtype, (T.BooleanType, T.ByteType, T.ShortType, T.IntegerType, T.LongType)):
+        number = value.cast("long")
+    else:
+        return F.xxhash64(value, value.isNull())
+    return F.coalesce(number, F.lit(NULL_CODE))
+
+
 def minimal_dependencies(df: DataFrame, right_sides: Sequence[str], max_lhs: int | None = None, seed: int = 11) -> tuple[list[tuple], list[tuple]]:
     """Every minimal dependency of a right side on one to ``max_lhs`` columns, and every minimal key of that size.
 
@@ -156,24 +175,25 @@ def minimal_dependencies(df: DataFrame, right_sides: Sequence[str], max_lhs: int
     width, max_lhs = len(names), len(names) if max_lhs is None else max_lhs
     if width > MAX_COLUMNS:
         raise ValueError(f"at most {MAX_COLUMNS} columns")
-    # The hashes of two values of fixed width are never equal.  One column more differs on every row: a
-    # left side that determines it is a key.
-    codes = [F.xxhash64(F.col(f"`{n}`"), F.col(f"`{n}`").isNull()).alias(f"c{i}") for i, n in enumerate(names)]
+    # One column more differs on every row: a left side that determines it is a key.
+    codes = [_code(f.name, f.dataType).alias(f"c{i}") for i, f in enumerate(df.schema.fields)]
     coded = materialize(df.select(*codes, F.monotonically_increasing_id().alias(f"c{width}")), "coded-rows")
-    share = min(1.0, SAMPLE_ROWS / max(coded.count(), 1))
-    sample = _matrix(coded.sample(False, share, seed).toArrow().to_batches(), width + 1)
+    total = max(coded.count(), 1)
+    sample = _matrix(coded.sample(False, min(1.0, SAMPLE_ROWS / total), seed).toArrow().to_batches(), width + 1)
     agreement = _sample_agreement(sample)
 
     rights = [*map(names.index, right_sides), width]
-    searched: set[int] = set()
-    while True:
-        found = {right: open_left_sides(agreement, width, right, max_lhs).tolist() for right in rights}
-        todo = {left for own in found.values() for left in own} - searched
-        if not todo:
-            break
-        for dealt, left_sides in _dealt_by(sample[:, :width], todo).items():
-            search = _searched(coded, dealt, left_sides) if dealt else _searched_in_place(coded, left_sides)
-            agreement = np.union1d(agreement, search)
-        searched |= todo
+    screens = [materialize(coded.sample(False, SCREEN_ROWS / total, seed + 1), "coded-sample")] if total > SCREEN_ROWS else []
+    for rows in [*screens, coded]:
+        searched: set[int] = set()
+        while True:
+            found = {right: open_left_sides(agreement, width, right, max_lhs).tolist() for right in rights}
+            todo = {left for own in found.values() for left in own} - searched
+            if not todo:
+                break
+            for dealt, left_sides in _dealt_by(sample[:, :width], todo).items():
+                search = _searched(rows, dealt, left_sides) if dealt else _searched_in_place(rows, left_sides)
+                agreement = np.union1d(agreement, search)
+            searched |= todo
     named = lambda left: tuple(n for i, n in enumerate(names) if left >> i & 1)
     return [(named(left), names[right]) for right in rights[:-1] for left in found[right]], [named(left) for left in found[width]]

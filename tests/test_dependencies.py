@@ -130,6 +130,29 @@ def test_larger_left_sides_are_classified_like_pairs(spark):
     assert status[("a", "k", "n"), "b"] == "invalid"
 
 
+def test_most_left_sides_are_refuted_before_all_rows_are_dealt(spark, monkeypatch):
+    from fareline.operators import agreement
+
+    tried = []
+    for name in ("_searched", "_searched_in_place"):
+        def search(rows, *args, original=getattr(agreement, name)):
+            tried.append((rows.count(), len(args[-1])))
+            return original(rows, *args)
+        monkeypatch.setattr(agreement, name, search)
+    monkeypatch.setattr(agreement, "SAMPLE_ROWS", 30)
+    df = spark.range(4000).selectExpr(
+        "id % 50 as a", "cast(id % 7 as decimal(12,2)) / 4 as b", "if(id % 11 = 0, null, id % 11) as c",
+        "concat(id % 50 % 5, 'x') as d", "cast(id % 13 as int) as e", "id * 7919 % 4001 % 3 = 0 as f")
+    found, on_all_rows = [], []
+    for rows in (10**9, 1000):
+        monkeypatch.setattr(agreement, "SCREEN_ROWS", rows)
+        tried.clear()
+        found.append(as_set(D.discover_dependencies(df, max_lhs=None)))
+        on_all_rows.append(sum(sides for count, sides in tried if count == 4000))
+    assert found[0] == found[1] and (("a",), "d") in found[0]
+    assert on_all_rows[1] < on_all_rows[0]
+
+
 def test_tables_with_one_row_or_none(spark):
     df = spark.createDataFrame([(1, "x", None)], "a int, b string, c int")
     assert len(as_set(D.discover_dependencies(df, max_lhs=3))) == 6
