@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from pathlib import Path
 
 import pytest
 
@@ -56,3 +57,10 @@ def test_stored_table_is_searched_in_few_folders(spark, sf0001, scratch):
         if zones:
             plan = found._jdf.queryExecution().executedPlan().toString()
             assert "dynamicpruning" in plan.lower() and "PartitionFilters: [isnotnull(pickup_month" in plan
+
+
+def test_stored_documents_are_compressed(spark, sf0001, scratch):
+    docs = Doc.trip_documents(catalog.build_star(spark, sf0001)).limit(100).cache()
+    Doc.write_documents(docs, f"{scratch}/docs")
+    assert list(Path(scratch).glob("docs/*.json.gz")) and not list(Path(scratch).glob("docs/*.json"))
+    assert normalized(Doc.read_documents(spark, f"{scratch}/docs").collect()) == normalized(docs.collect())
