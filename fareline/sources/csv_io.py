@@ -35,10 +35,11 @@ def whole_number_form(trip: DataFrame) -> DataFrame:
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write a headed CSV folder, spaces kept; ``overwrite`` replaces earlier output instead of appending."""
+    """Write a headed CSV folder, compressed and with spaces kept; ``overwrite`` replaces earlier output instead of appending."""
     (
         df.write.mode(mode)
         .option("header", True)
+        .option("compression", "gzip")
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .csv(path)

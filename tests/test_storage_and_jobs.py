@@ -80,3 +80,9 @@ def test_rule_mining_rerun_replaces_outputs(spark, sf0001, scratch):
     first = normalized(jobs.trip_rule_mining(spark, sf0001, scratch, min_count=100).collect())
     second = normalized(jobs.trip_rule_mining(spark, sf0001, scratch, min_count=100).collect())
     assert first == second and first
+
+
+def test_exported_csv_is_compressed(spark, scratch):
+    csv_io.write_csv(spark.range(5), f"{scratch}/csv")
+    assert all(name.endswith(".csv.gz") for name in os.listdir(f"{scratch}/csv") if name.startswith("part-"))
+    assert spark.read.option("header", True).csv(f"{scratch}/csv").count() == 5
