@@ -8,10 +8,10 @@ leaves open on all rows.  Rows that refute one are a new pair to learn from; whe
 are no more, exactly the minimal dependencies are left.
 
 For a check, rows are dealt by two of the columns of X, so rows that are equal on X
-meet in one task, and many left sides share one shuffle.  Where no two columns of X
-deal the rows evenly, each task compares the rows that it has, and then only one row
-of each group and task is sent on.  Only column sets, as bit masks, reach Spark's
-driver.
+meet in one task, and many left sides share one shuffle.  Dealt rows are packed, since
+the values of all columns together take few bits.  Where no two columns of X deal the
+rows evenly, each task compares the rows that it has, and then only one row of each group
+and task is sent on.  Only column sets, as bit masks, reach Spark's driver.
 """
 
 from __future__ import annotations
@@ -38,6 +38,8 @@ NULL_CODE = -0x5851F42D4C957F2D
 MAX_SHARE = 0.02
 #: Most columns: each is a bit of a mask.
 MAX_COLUMNS = 62
+#: Bits of a packed word that hold values; the sign stays free.
+WORD_BITS = 63
 
 
 def _agreement(left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -49,7 +51,11 @@ def _agreement(left: np.ndarray, right: np.ndarray) -> np.ndarray:
 
 
 def _sample_agreement(rows: np.ndarray) -> np.ndarray:
-    parts = [np.unique(_agreement(rows[i:i + 256, None], rows[None, i:])) for i in range(0, len(rows), 256)]
+    def pairs(i: int) -> np.ndarray:
+        masks = _agreement(rows[i:i + 256, None], rows[None, i:])
+        return np.unique(masks[np.triu_indices(masks.shape[0], 1, masks.shape[1])])  # no row with itself
+
+    parts = [pairs(i) for i in range(0, len(rows), 256)]
     # No pair need agree on anything: this keeps the empty left side out.
     return np.unique(np.concatenate([np.zeros(1, dtype=np.int64), *parts]))
 
@@ -114,14 +120,52 @@ def _matrix(batches: Iterator[pa.RecordBatch] | list[pa.RecordBatch], width: int
     return np.concatenate([np.zeros((0, width), dtype=np.int64), *parts])
 
 
-def _searched(coded: DataFrame, dealt: tuple[int, ...], left_sides: list[int]) -> np.ndarray:
+def _places(coded: DataFrame) -> list[tuple[int, int, int, int]]:
+    """For each column its word, the bits behind it there, its own bits and its smallest value; all bits if it needs them."""
+    value = lambda c: F.when(F.col(c) != NULL_CODE, F.col(c))
+    ends = coded.agg(*[f(value(c)) for c in coded.columns for f in (F.min, F.max)]).first()
+    low = [ends[2 * i] or 0 for i in range(len(coded.columns))]
+    bits = [((ends[2 * i + 1] or 0) - low[i] + 1).bit_length() for i in range(len(low))]
+    places, words, used = {}, 0, WORD_BITS
+    for i in sorted(range(len(bits)), key=lambda i: -bits[i]):
+        if used + bits[i] > WORD_BITS:
+            words, used = words + 1, 0
+        places[i] = (words - 1, used, bits[i], low[i]) if bits[i] <= WORD_BITS else (words - 1, 0, 64, 0)
+        used += bits[i]
+    return [places[i] for i in range(len(bits))]
+
+
+def _packed(coded: DataFrame, places: list[tuple[int, int, int, int]]) -> list[Column]:
+    """The words that hold the columns; a null is 0 and the smallest value 1."""
+    words: dict[int, Column] = {}
+    for name, (word, behind, bits, low) in zip(coded.columns, places):
+        value = F.col(name) if bits > WORD_BITS else F.shiftleft(F.when(F.col(name) == NULL_CODE, 0).otherwise(
+            F.col(name) - F.lit(low) + 1).cast("long"), behind)
+        words[word] = words[word].bitwiseOR(value) if word in words else value
+    return [words[i].alias(f"w{i}") for i in range(len(words))]
+
+
+def _unpacked(words: np.ndarray, places: list[tuple[int, int, int, int]]) -> np.ndarray:
+    rows = np.empty((len(words), len(places)), dtype=np.int64)
+    for column, (word, behind, bits, _) in enumerate(places):
+        rows[:, column] = words[:, word] if bits > WORD_BITS else words[:, word] >> behind & (1 << bits) - 1
+    return rows
+
+
+def _searched(coded: DataFrame, places: list[tuple[int, int, int, int]], dealt: tuple[int, ...], left_sides: list[int]) -> np.ndarray:
     """What rows that are equal on one of the ``left_sides`` agree on, over all rows, dealt by columns of each of these."""
-    width = len(coded.columns)
+    words = _packed(coded, places)
+    width = len(words)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield pa.RecordBatch.from_arrays([pa.array(group_agreement(_matrix(batches, width), left_sides))], ["mask"])
+        rows = _unpacked(_matrix(batches, width), places)
+        yield pa.RecordBatch.from_arrays([pa.array(group_agreement(rows, left_sides))], ["mask"])
+
+    def own(column: int) -> Column:
+        word, behind, bits, _ = places[column]
+        return F.col(f"w{word}") if bits > WORD_BITS else F.shiftright(f"w{word}", behind).bitwiseAND(F.lit((1 << bits) - 1))
 
-    masks = coded.repartition(*[coded.columns[c] for c in dealt]).mapInArrow(search, "mask bigint").distinct()
+    masks = coded.select(*words).repartition(*map(own, dealt)).mapInArrow(search, "mask bigint").distinct()
     return np.asarray(masks.toArrow()["mask"])
 
 
@@ -175,15 +219,17 @@ def minimal_dependencies(df: DataFrame, right_sides: Sequence[str], max_lhs: int
     width, max_lhs = len(names), len(names) if max_lhs is None else max_lhs
     if width > MAX_COLUMNS:
         raise ValueError(f"at most {MAX_COLUMNS} columns")
-    # One column more differs on every row: a left side that determines it is a key.
-    codes = [_code(f.name, f.dataType).alias(f"c{i}") for i, f in enumerate(df.schema.fields)]
-    coded = materialize(df.select(*codes, F.monotonically_increasing_id().alias(f"c{width}")), "coded-rows")
+    coded = materialize(df.select(*[_code(f.name, f.dataType).alias(f"c{i}") for i, f in enumerate(df.schema.fields)]), "coded-rows")
     total = max(coded.count(), 1)
-    sample = _matrix(coded.sample(False, min(1.0, SAMPLE_ROWS / total), seed).toArrow().to_batches(), width + 1)
+    sample = _matrix(coded.sample(False, min(1.0, SAMPLE_ROWS / total), seed).toArrow().to_batches(), width)
     agreement = _sample_agreement(sample)
 
+    # No two rows agree on one column more, which is a number of the row: a left side that determines it is a key.
     rights = [*map(names.index, right_sides), width]
-    screens = [materialize(coded.sample(False, SCREEN_ROWS / total, seed + 1), "coded-sample")] if total > SCREEN_ROWS else []
+    places = _places(coded)
+    # What a sample leaves open is dealt anew for each pair that refutes it, so samples grow with the table.
+    sizes = [size for size in (SCREEN_ROWS, total // 8) if SCREEN_ROWS <= size < total]
+    screens = [materialize(coded.sample(False, size / total, seed + 1 + i), "coded-sample") for i, size in enumerate(sizes)]
     for rows in [*screens, coded]:
         searched: set[int] = set()
         while True:
@@ -191,8 +237,8 @@ def minimal_dependencies(df: DataFrame, right_sides: Sequence[str], max_lhs: int
             todo = {left for own in found.values() for left in own} - searched
             if not todo:
                 break
-            for dealt, left_sides in _dealt_by(sample[:, :width], todo).items():
-                search = _searched(rows, dealt, left_sides) if dealt else _searched_in_place(rows, left_sides)
+            for dealt, left_sides in _dealt_by(sample, todo).items():
+                search = _searched(rows, places, dealt, left_sides) if dealt else _searched_in_place(rows, left_sides)
                 agreement = np.union1d(agreement, search)
             searched |= todo
     named = lambda left: tuple(n for i, n in enumerate(names) if left >> i & 1)

@@ -222,3 +222,20 @@ def test_slice_equals_brute_force(spark, sf0001):
         want |= {(pair, rhs) for pair in combinations(others, 2)
                  if "id" not in pair and not single & set(pair) and brute_holds(rows, cols, pair, rhs)}
     assert as_set(catalog.dependency_slice(spark, sf0001, limit=40, offset=30)) == want
+
+
+def test_dealt_rows_are_packed_into_few_words(spark):
+    import numpy as np
+
+    from fareline.operators import agreement
+
+    null = agreement.NULL_CODE
+    rows = [(5, -3, null, 2**63 - 1, 7), (null, 900, null, -2**63, 7), (5, -3, null, null, 7), (6, null, null, 0, 7)]
+    coded = spark.createDataFrame(rows, "c0 long, c1 long, c2 long, c3 long, c4 long")
+    places = agreement._places(coded)
+    words = np.array([list(r) for r in coded.select(*agreement._packed(coded, places)).collect()])
+    assert words.shape == (4, 2)
+    unpacked = agreement._unpacked(words, places)
+    for column in range(5):
+        codes = {r[column] for r in rows}
+        assert len(set(zip([r[column] for r in rows], unpacked[:, column].tolist()))) == len(codes) == len(set(unpacked[:, column].tolist()))
