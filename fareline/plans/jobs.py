@@ -20,7 +20,7 @@ from fareline.operators import cleaning as Cl
 from fareline.operators import itemsets as M
 from fareline.operators.ingest import build_trip_time, keyed_trips, trip_table
 from fareline.operators import rules as Ru
-from fareline.plans.star import build_star, read_star, write_star
+from fareline.plans.star import build_star, write_star
 from fareline.session import materialize
 from fareline.sources.monthly import read_monthly_files
 
@@ -53,16 +53,20 @@ def star_analytics_suite(spark: SparkSession, root: str, out_root: str) -> DataF
     Layout under ``out_root``: ``cleaning/`` (each rule's output), ``star/``
     (the cleaned, cascaded tables) and ``answers/<query>/``.  Returns one row
     per stored answer with its row count and folder.
+
+    Both facts are kept in one frame while they are cleaned, so that neither the cascade
+    nor any question has to join them.
     """
     base = out_root.rstrip("/")
-    star, audit = Cl.clean_with_audit(build_star(spark, root, stored=True), f"{base}/cleaning")
+    ingested = build_star(spark, root, stored=True)
+    _, audit = Cl.clean_with_audit(ingested, f"{base}/cleaning")
     audit.write.mode("overwrite").parquet(f"{base}/cleaning/audit")
-    write_star(Cl.cascade_deletes(star), f"{base}/star")
-    stored = read_star(spark, f"{base}/star")
+    cleaned = Cl.cascade_deletes(Cl.clean_star(ingested))
+    write_star(cleaned, f"{base}/star")
     rows = []
     for name, query in SUITE_QUERIES.items():
         path = f"{base}/answers/{name}"
-        query(stored).write.mode("overwrite").parquet(path)
+        query(cleaned).write.mode("overwrite").parquet(path)
         rows.append((name, spark.read.parquet(path).count(), path))
     return spark.createDataFrame(rows, SUITE_SCHEMA)
 

@@ -39,3 +39,10 @@ def test_zone_payment_rules_meet_thresholds_and_counts(spark, sf0001):
         assert abs(rule.support - rule.freq / n) < 1e-12
         assert abs(rule.confidence - rule.freq / ante.count()) < 1e-12
         assert rule.freq >= 0.05 * n and rule.confidence >= 0.5
+
+
+def test_suite_never_joins_trips_with_their_times(spark, sf0001, scratch, monkeypatch):
+    together = []
+    monkeypatch.setattr(jobs, "SUITE_QUERIES", {"fares": lambda star: together.append(star.aligned) or A.fare_by_weekday(star)})
+    assert jobs.star_analytics_suite(spark, sf0001, scratch).count() == 1
+    assert together == [True]
