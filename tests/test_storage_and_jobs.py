@@ -86,3 +86,10 @@ def test_exported_csv_is_compressed(spark, scratch):
     csv_io.write_csv(spark.range(5), f"{scratch}/csv")
     assert all(name.endswith(".csv.gz") for name in os.listdir(f"{scratch}/csv") if name.startswith("part-"))
     assert spark.read.option("header", True).csv(f"{scratch}/csv").count() == 5
+
+
+def test_large_tables_get_more_buckets(spark, monkeypatch):
+    fewest = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert tables.bucket_count(spark.range(1000)) == fewest
+    monkeypatch.setattr(tables, "BUCKET_ROWS", 10)
+    assert tables.bucket_count(spark.range(1001)) == 101
