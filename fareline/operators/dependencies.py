@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fareline.operators.agreement import minimal_dependencies
+from fareline.operators.combinations import column_values, count_combinations
 from fareline.session import materialize
 
 #: Column sets counted per grouping-sets job.
@@ -98,13 +99,19 @@ def class_counts(df: DataFrame, column_sets: Iterable[Sequence[str]], batch: int
 
 
 def partition_counts(df: DataFrame, max_size: int = 2, batch: int = DEFAULT_BATCH) -> DataFrame:
-    """(columns, n_classes) for every set of 1..``max_size`` columns, names in table order."""
+    """(columns, n_classes) for every set of 1..``max_size`` columns, names in table order.
+
+    ``df`` is read several times, so it should be stored.
+    """
     cols = df.columns
     sets = [c for k in range(1, max_size + 1) for c in combinations(cols, k)]
     total = df.count()
-    counts = class_counts(df, [(c,) for c in cols], batch)
-    unique = {c: total for c in cols if counts[(c,)] == total}
-    counts.update(class_counts(df, sets, batch, unique))
+    single, values = column_values(df)
+    counts = {(c,): n for c, n in single.items()}
+    unique = {c: total for c in cols if single[c] == total}
+    larger = [s for s in sets if len(s) > 1]
+    counts.update(count_combinations(df, [s for s in larger if not any(c in unique for c in s)], values))
+    counts.update(class_counts(df, [s for s in larger if s not in counts], batch, unique))
     rows = [(list(s), counts[s]) for s in sets]
     return df.sparkSession.createDataFrame(rows, "columns array<string>, n_classes bigint")
 

@@ -9,6 +9,7 @@ import pytest
 
 from fareline import schema as S
 from fareline.operators import agreement
+from fareline.operators import combinations as value_combinations
 from fareline.operators import dependencies as D
 from fareline.operators import dependencies_sql as Q
 from fareline.plans import catalog
@@ -165,6 +166,21 @@ def test_partition_counts_treat_null_as_value(spark):
     assert counts == {("a",): 3, ("b",): 2, ("a", "b"): 3}
 
 
+def test_combinations_are_counted_without_a_copy_of_each_row_per_column_set(spark, monkeypatch):
+    rows = [(i, i % 7, None if i % 5 == 0 else i % 3 / 2, [-0.0, 0.0, float("nan")][i % 3], f"t{i % 11}") for i in range(500)]
+    df = spark.createDataFrame(rows, "id long, a int, b double, c double, d string")
+    expected = {s: df.select(*s).distinct().count() for k in (1, 2, 3) for s in combinations(df.columns, k)}
+    wide = []
+    counted = D.class_counts
+    monkeypatch.setattr(D, "class_counts", lambda df, sets, *rest: wide.extend(s for s in sets if "id" not in s) or counted(df, sets, *rest))
+    assert {tuple(r.columns): r.n_classes for r in D.partition_counts(df, max_size=3).collect()} == expected
+    assert not wide
+    # Columns with too many values to number them are counted by grouping.
+    monkeypatch.setattr(value_combinations, "NUMBERED_VALUES", 5)
+    assert {tuple(r.columns): r.n_classes for r in D.partition_counts(df, max_size=3).collect()} == expected
+    assert wide
+
+
 def test_check_dependency_counts_violating_groups(spark):
     df = spark.createDataFrame([(1, "a"), (1, "b"), (2, None), (2, None), (3, None), (3, "c")], "x int, y string")
     row = D.check_dependency(df, ["x", "x"], "y").first()
