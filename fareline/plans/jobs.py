@@ -96,7 +96,7 @@ def trip_rule_mining(spark: SparkSession, root: str, out_root: str, min_count: i
     baskets = B.to_baskets(binned, "id", S.BASKET_COLUMNS)
     B.basket_items(baskets).write.mode("overwrite").parquet(f"{base}/items")
     n = baskets.count()
-    itemsets = M.frequent_itemsets(baskets, min_count, out_root=f"{base}/itemsets")
+    itemsets = M.frequent_itemsets(B.counted_baskets(binned), min_count, out_root=f"{base}/itemsets")
     itemsets = itemsets.filter(F.col("k") <= Ru.rule_bounds(n, thresholds)[1])
     scored = Ru.score_rules(Ru.rule_splits(itemsets), itemsets, n, keep_counts=True)
     lines = Ru.format_rules(Ru.association_rules(scored, n, thresholds))

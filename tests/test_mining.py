@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 
 from fareline.functions.columns import bin_column
+from fareline.operators import baskets as B
 from fareline.operators import baskets_sql as Q
 from fareline.operators.growth import grow
 from fareline.operators import itemsets as M
@@ -196,3 +197,16 @@ def test_equal_baskets_are_counted_once():
     parts = grow(np.array([0, 1, 2, 1, 2]), np.array([3, 3, 3, 5, 5]), np.array([10**6] * 3 + [1] * 2), 10**6, 2)
     got = {tuple(s): n for sets, total in parts for s, n in zip(sets.tolist(), total.tolist())}
     assert got == {(0,): 10**6, (1,): 10**6 + 1, (2,): 10**6 + 1, (0, 1): 10**6, (0, 2): 10**6, (1, 2): 10**6 + 1}
+
+
+def test_equal_baskets_are_counted_before_they_are_mined(spark, monkeypatch):
+    rows = [(i, i % 2, None if i % 3 == 0 else i % 3, i % 4) for i in range(240)]
+    binned = spark.createDataFrame(rows, "id long, a int, b int, c int")
+    each, counted = B.to_baskets(binned, "id"), B.counted_baskets(binned, ["a", "b", "c"])
+    assert (counted.count(), counted.agg({"freq": "sum"}).first()[0]) == (12, 240)
+    listed = lambda found: sorted((tuple(r["items"]), r["k"], r["freq"]) for r in found.collect())
+    for max_size in (None, 1, 2):
+        assert listed(M.frequent_itemsets(counted, 50, max_size)) == listed(M.frequent_itemsets(each, 50, max_size)) != []
+    expected = listed(M.frequent_itemsets(each, 50, 2))
+    monkeypatch.setattr(M, "WIDE_BASKET", 2)
+    assert listed(M.frequent_itemsets(counted, 50, 2)) == expected
